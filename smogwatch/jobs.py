@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogwatch.operators import (anomalies, daily, features, metrics, monitor, payloads,
+from smogwatch.operators import (anomalies, audit, daily, features, metrics, monitor, payloads,
                                  quality, registry, routing)
-from smogwatch.session import read_table
+from smogwatch.plans import ingest
+from smogwatch.session import materialize, new_run_dir, read_table
+from smogwatch.sources import tables
 
 # Reporting parameters of the scheduled jobs.
 QUALITY_AS_OF = "2025-03-02 00:00:00"
@@ -190,3 +192,126 @@ def resolve_sensor_values(spark, tables_dir):
 def unresolved_payload_entries(spark, tables_dir):
     return payloads.unresolved_payload_entries(_t(spark, tables_dir, "latest_payloads"),
                                                _t(spark, tables_dir, "location_payloads"))
+
+
+# --- jobs with write steps ------------------------------------------------------------
+
+def _run_dir(spark, job):
+    return new_run_dir(spark, job)
+
+
+def route_raw_messages(spark, tables_dir):
+    """Route raw messages; publish processed and anomaly rows to topic folders."""
+    run = _run_dir(spark, "route_raw_messages")
+    return ingest.route_and_publish(_t(spark, tables_dir, "topic_messages"), run, f"{run}/topics")
+
+
+def ingest_poll_snapshots(spark, tables_dir):
+    """Wide readings per poll, published to the raw topic; empty polls set aside."""
+    run = _run_dir(spark, "ingest_poll_snapshots")
+    return ingest.snapshot_and_publish(_t(spark, tables_dir, "latest_payloads"),
+                                       _t(spark, tables_dir, "location_payloads"), run, f"{run}/topics")
+
+
+def drain_topics_to_tables(spark, tables_dir):
+    """Drain processed and anomaly topics into tables; a second drain adds nothing."""
+    run = _run_dir(spark, "drain_topics_to_tables")
+    messages = _t(spark, tables_dir, "topic_messages")
+    ingest.drain_topics(messages, run)
+    return ingest.drain_topics(messages, run)
+
+
+def people_filter_enrich(spark, tables_dir):
+    run = _run_dir(spark, "people_filter_enrich")
+    return ingest.filter_enrich_people(_t(spark, tables_dir, "people_feed"), run, f"{run}/topics")
+
+
+def publish_readings_json(spark, tables_dir):
+    run = _run_dir(spark, "publish_readings_json")
+    return ingest.publish_readings(_t(spark, tables_dir, "readings"), f"{run}/topics")
+
+
+DAILY_ROLLUP_COLUMNS = ("station_id", "day", "avg_pm25", "avg_pm10", "avg_pm1", "avg_pm03",
+                        "avg_temp", "avg_rh", "aqi", "aqi_category", "computed_at")
+
+
+def daily_rollup(spark, tables_dir):
+    """Daily metrics per station, upserted into a day-partitioned table."""
+    run = _run_dir(spark, "daily_rollup")
+    rows = daily.daily_metrics(_t(spark, tables_dir, "parameter_readings"))
+    table = tables.upsert_partitions(rows, f"{run}/daily_metrics", ["station_id", "day"], "day",
+                                     f"{run}/staging")
+    return table.select(*DAILY_ROLLUP_COLUMNS)
+
+
+def seed_thresholds(spark, tables_dir):
+    """Existing thresholds plus defaults for missing parameters, written as a table."""
+    run = _run_dir(spark, "seed_thresholds")
+    return tables.insert_if_absent(anomalies.seed_thresholds(_t(spark, tables_dir, "thresholds")),
+                                   f"{run}/thresholds", ["parameter"])
+
+
+def quality_snapshot(spark, tables_dir):
+    """Quality rows of four assets, appended to a catalog quality table."""
+    run = _run_dir(spark, "quality_snapshot")
+    assets = {
+        "readings": (_t(spark, tables_dir, "readings"), "measured_at"),
+        "parameter_readings": (_t(spark, tables_dir, "parameter_readings"), "received_at"),
+        "forecasts": (_t(spark, tables_dir, "forecasts"), "predicted_at"),
+        "topic_messages": (_t(spark, tables_dir, "topic_messages"), "msg_timestamp"),
+    }
+    snap = quality.quality_snapshot(assets, QUALITY_AS_OF, STALE_AFTER_MINS)
+    tables.append_rows(snap, f"{run}/catalog_quality")
+    return spark.read.parquet(f"{run}/catalog_quality")
+
+
+def reconcile_forecasts(spark, tables_dir):
+    """Forecasts matched with their next actual, appended to a predictions table."""
+    run = _run_dir(spark, "reconcile_forecasts")
+    tables.append_rows(_reconciled(spark, tables_dir), f"{run}/predictions")
+    return spark.read.parquet(f"{run}/predictions")
+
+
+def register_model_versions(spark, tables_dir):
+    """Store every candidate run, then number each model name's winners."""
+    run = _run_dir(spark, "register_model_versions")
+    runs = _t(spark, tables_dir, "model_runs")
+    tables.append_rows(runs, f"{run}/runs")
+    stored = spark.read.parquet(f"{run}/runs")
+    versions = registry.register_model_versions(registry.select_best_runs(stored))
+    return versions.drop("experiment")
+
+
+def registry_sync(spark, tables_dir):
+    """Upsert served next-hour versions into the registry table by run_id."""
+    run = _run_dir(spark, "registry_sync")
+    versions = registry.register_model_versions(registry.select_best_runs(_t(spark, tables_dir, "model_runs")))
+    rows = registry.registry_rows(versions, registry.promote_alias(versions))
+    return tables.upsert_by_key(rows, f"{run}/model_registry", ["run_id"])
+
+
+def range_availability(spark, tables_dir):
+    """Backfill availability per station; fails when the range has no readings."""
+    run = _run_dir(spark, "range_availability")
+    avail = materialize(quality.range_availability(_t(spark, tables_dir, "readings"),
+                                                   BACKFILL_START, BACKFILL_END), f"{run}/availability")
+    quality.require_rows_in_range(avail)
+    return avail
+
+
+def training_audit_log(spark, tables_dir):
+    """One training-log row per station the retrain decision trains."""
+    run = _run_dir(spark, "training_audit_log")
+    readings = _t(spark, tables_dir, "readings")
+    decision = quality.retrain_readiness(readings, _t(spark, tables_dir, "training_log"))
+    rows = audit.training_rows(readings, decision)
+    tables.append_rows(rows, f"{run}/training_log")
+    return spark.read.parquet(f"{run}/training_log")
+
+
+def backfill_audit_log(spark, tables_dir):
+    """One backfill-log row per station the backfill trains."""
+    run = _run_dir(spark, "backfill_audit_log")
+    rows = audit.backfill_rows(_t(spark, tables_dir, "readings"), BACKFILL_START, BACKFILL_END)
+    tables.append_rows(rows, f"{run}/backfill_log")
+    return spark.read.parquet(f"{run}/backfill_log")
