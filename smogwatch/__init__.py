@@ -17,3 +17,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (grouped-map fits, scoring, streaming state)
+# are shipped by value, so workers need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

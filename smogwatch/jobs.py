@@ -9,10 +9,11 @@ fresh run folder under ``spark.checkpoint.dir`` and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smogwatch.operators import (anomalies, audit, daily, features, metrics, monitor, payloads,
-                                 quality, registry, routing)
-from smogwatch.plans import ingest
+from smogwatch.operators import (anomalies, audit, daily, features, learners, metrics, monitor,
+                                 payloads, quality, registry, routing)
+from smogwatch.plans import ingest, serving, training
 from smogwatch.session import materialize, new_run_dir, read_table
 from smogwatch.sources import tables
 
@@ -315,3 +316,74 @@ def backfill_audit_log(spark, tables_dir):
     rows = audit.backfill_rows(_t(spark, tables_dir, "readings"), BACKFILL_START, BACKFILL_END)
     tables.append_rows(rows, f"{run}/backfill_log")
     return spark.read.parquet(f"{run}/backfill_log")
+
+
+# --- models -------------------------------------------------------------------------------
+
+def retrain_models(spark, tables_dir):
+    """Scheduled retrain: metrics per (station, algorithm); runs, versions,
+    registry and training log are written to the run folder."""
+    run = _run_dir(spark, "retrain_models")
+    metrics_df, _, _ = training.retrain(_t(spark, tables_dir, "readings"),
+                                        _t(spark, tables_dir, "training_log"), run)
+    return metrics_df
+
+
+def backfill_models(spark, tables_dir):
+    run = _run_dir(spark, "backfill_models")
+    return training.backfill(_t(spark, tables_dir, "readings"), BACKFILL_START, BACKFILL_END, run)
+
+
+def horizon_forecast(spark, tables_dir):
+    run = _run_dir(spark, "horizon_forecast")
+    return training.horizon(_t(spark, tables_dir, "history_export"), run)
+
+
+def _production(spark, tables_dir, run):
+    readings = _t(spark, tables_dir, "readings")
+    _, decided, models = training.retrain(readings, _t(spark, tables_dir, "training_log"), run)
+    return readings, training.production_models(decided, models)
+
+
+def predict_and_reconcile(spark, tables_dir):
+    """Replay predictions of the production models over history, appended to a
+    predictions table."""
+    run = _run_dir(spark, "predict_and_reconcile")
+    readings, production = _production(spark, tables_dir, run)
+    tables.append_rows(serving.predict_and_reconcile(readings, production), f"{run}/predictions")
+    return spark.read.parquet(f"{run}/predictions")
+
+
+def station_nowcast(spark, tables_dir):
+    run = _run_dir(spark, "station_nowcast")
+    readings, production = _production(spark, tables_dir, run)
+    return serving.station_nowcast(readings, production)
+
+
+def fit_linear_forecaster(spark, tables_dir):
+    """Least-squares coefficients per station and target on the train split."""
+    samples = features.next_step_samples(_t(spark, tables_dir, "readings"))
+    models = learners.fit_linear(samples.filter(~F.col("is_test")), training.FEATURES,
+                                 features.NEXT_STEP_TARGETS)
+    names = F.element_at(F.array(*[F.lit(f) for f in training.FEATURES]), F.col("node") + 1)
+    term = F.when(F.col("node") < 0, F.lit("intercept")).otherwise(names)
+    return models.select("station_id", "target", term.alias("term"), F.col("value").alias("coefficient"))
+
+
+def _tree_diagnostics(spark, tables_dir, algorithm, count_col):
+    run = _run_dir(spark, f"fit_{algorithm}")
+    samples = materialize(features.next_step_samples(_t(spark, tables_dir, "readings")), f"{run}/samples")
+    fitted = materialize(learners.fit_trees(samples, training.FEATURES, features.NEXT_STEP_TARGETS,
+                                            algorithm), f"{run}/fits")
+    fitted.filter("is_model").drop("is_model").write.mode("overwrite").parquet(f"{run}/models")
+    return fitted.filter(~F.col("is_model")).select(
+        "station_id", "target", F.col("n_estimators").alias(count_col), "n_train", "train_rmse",
+        "test_rmse", "baseline_rmse")
+
+
+def fit_forest_forecaster(spark, tables_dir):
+    return _tree_diagnostics(spark, tables_dir, "random_forest", "n_trees")
+
+
+def fit_boosted_forecaster(spark, tables_dir):
+    return _tree_diagnostics(spark, tables_dir, "gradient_boosting", "n_stages")
