@@ -29,8 +29,14 @@ def _no_nulls(cols) -> F.Column:
 
 
 def chronological_split(samples: DataFrame, keys, order, time_col: str = "measured_at") -> DataFrame:
-    """Mark the last ceil(0.2 * s) samples of each series (in ``order``) as test."""
-    ranked = sequence_rows(samples, keys, order, time_col=time_col, seq_col="_r", total_col="_s")
+    """Mark the last ceil(0.2 * s) samples of each series (in ``order``) as test.
+
+    Numbering the samples reads them twice (bucket counts and ranks), so
+    they are checkpointed to the shared checkpoint folder first instead of
+    recomputing the lag pipeline.
+    """
+    ranked = sequence_rows(samples.checkpoint(), keys, order, time_col=time_col, seq_col="_r",
+                           total_col="_s")
     n_test = F.ceil(F.col("_s") / F.lit(TEST_FRACTION_DENOMINATOR))
     return ranked.withColumn("is_test", F.col("_r") > F.col("_s") - n_test).drop("_r", "_s")
 

@@ -45,7 +45,9 @@ def sequence_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     bucketed = df.withColumn("_bucket", time_bucket(F.col(time_col), bucket_seconds))
     w_local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = bucketed.withColumn("_local", F.row_number().over(w_local))
-    counts = local.groupBy(*keys, "_bucket").agg(F.max("_local").alias("_bucket_rows"))
+    # Bucket sizes straight from the scan: a plain count that map tasks
+    # pre-aggregate, so this branch shuffles one row per (series, bucket, task).
+    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
     w_prefix = (Window.partitionBy(*keys).orderBy("_bucket")
                 .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_bucket_rows").over(w_prefix), F.lit(0)))
