@@ -120,7 +120,7 @@ def stream_predict_reconcile(readings: DataFrame, workspace: str, production_fn,
         batch = batch.persist()
         windows = batch.filter(F.col("kind") == "window").select(
             "station_id", "input_id", "inputs_until", *FEATURES)
-        scored = score_windows(windows, production_fn(spark), splits=1)
+        scored = score_windows(windows, production_fn(spark))
         # Stored by window day: a settled window is looked up only in the
         # partitions of its own day (dynamic partition pruning), so the scan
         # does not grow with the history of the stream.
