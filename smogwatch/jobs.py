@@ -374,7 +374,7 @@ def _tree_diagnostics(spark, tables_dir, algorithm, count_col):
     run = _run_dir(spark, f"fit_{algorithm}")
     samples = materialize(features.next_step_samples(_t(spark, tables_dir, "readings")), f"{run}/samples")
     fitted = materialize(learners.fit_trees(samples, training.FEATURES, features.NEXT_STEP_TARGETS,
-                                            algorithm), f"{run}/fits")
+                                            algorithm, work_dir=f"{run}/distributed_fits"), f"{run}/fits")
     fitted.filter("is_model").drop("is_model").write.mode("overwrite").parquet(f"{run}/models")
     return fitted.filter(~F.col("is_model")).select(
         "station_id", "target", F.col("n_estimators").alias(count_col), "n_train", "train_rmse",

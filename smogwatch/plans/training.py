@@ -40,7 +40,8 @@ def fit_candidates(samples: DataFrame, targets: Sequence[str], run_dir: str,
     for algo in algorithms:
         if algo == "linear":
             continue
-        fitted = materialize(learners.fit_trees(samples, FEATURES, targets, algo, n_estimators),
+        fitted = materialize(learners.fit_trees(samples, FEATURES, targets, algo, n_estimators,
+                                                work_dir=f"{run_dir}/distributed_fits"),
                              f"{run_dir}/fits/algorithm={algo}")
         parts.append(fitted.filter("is_model").select(*learners.MODEL_SCHEMA.fieldNames()))
         diags.append(fitted.filter(~F.col("is_model")).withColumn("algorithm", F.lit(algo)))
