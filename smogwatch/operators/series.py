@@ -19,10 +19,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default width of a time bucket. Smaller buckets bound the work of one
-# window partition more tightly; the per-bucket summary tables grow with
-# (series x time span / width), not with the number of rows.
+# Width of a time bucket when it is not sized from the data. Smaller
+# buckets bound the work of one window partition more tightly; the
+# per-bucket summary tables grow with (series x time span / width), not with
+# the number of rows.
 DEFAULT_BUCKET_SECONDS = 3600
+# Rows per bucket aimed at when the width is sized from the data.
+ROWS_PER_BUCKET = 1_000_000
+_MAX_BUCKET_SECONDS = 366 * 86400
+
+
+def auto_bucket_seconds(df: DataFrame, keys: Sequence[str], time_col: str,
+                        rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Bucket width that gives about ``rows_per_bucket`` rows per bucket in
+    the densest series (rows per second of its time span).
+
+    One small aggregate job; the result is a single number, so every series
+    uses the same width and no per-series table has to be joined back.
+    """
+    micros = F.unix_micros(F.col(time_col))
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                    ((F.max(micros) - F.min(micros)) / F.lit(1e6) + F.lit(1.0)).alias("_span"))
+    width = per_key.agg(F.min(F.col("_span") * F.lit(float(rows_per_bucket)) / F.col("_n"))).first()[0]
+    if width is None:
+        return DEFAULT_BUCKET_SECONDS
+    return int(max(1, min(width, _MAX_BUCKET_SECONDS)))
 # Rows per chunk when windows run over positions.
 DEFAULT_CHUNK_ROWS = 4096
 
@@ -34,14 +55,17 @@ def time_bucket(ts: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Col
 def sequence_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   time_col: str = "measured_at", seq_col: str = "seq",
                   total_col: str | None = None,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int | None = None) -> DataFrame:
     """Add ``seq`` = 1..n per series in ``order``.
 
     ``order`` must start with ``time_col`` (ascending) so that time buckets
     are contiguous ranges of the order. With ``total_col`` the series length
-    n is added too.
+    n is added too. Without ``bucket_seconds`` the width is sized from the
+    data (``auto_bucket_seconds``).
     """
     keys = list(keys)
+    if bucket_seconds is None:
+        bucket_seconds = auto_bucket_seconds(df, keys, time_col)
     bucketed = df.withColumn("_bucket", time_bucket(F.col(time_col), bucket_seconds))
     w_local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     local = bucketed.withColumn("_local", F.row_number().over(w_local))
@@ -99,7 +123,7 @@ def with_lags(df: DataFrame, keys: Sequence[str], columns: Sequence[str], lookba
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                        time_col: str, value_col: str, out_col: str,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int | None = None) -> DataFrame:
     """Add the greatest ``value_col`` among strictly earlier rows (by ``order``).
 
     ``order`` must start with ``time_col`` ascending. Inside a time bucket a
@@ -107,6 +131,8 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     row each.
     """
     keys = list(keys)
+    if bucket_seconds is None:
+        bucket_seconds = auto_bucket_seconds(df, keys, time_col)
     bucketed = df.withColumn("_bucket", time_bucket(F.col(time_col), bucket_seconds))
     w_local = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))

@@ -233,3 +233,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = sorted(metrics.block_metrics(df.repartition(7, "id")).collect())
     assert a == b
 
+
+
+def test_bucket_width_follows_the_densest_series(spark):
+    # Station 1: 100 rows over 99 s; station 2: 10 rows over 99 s.
+    rows = [(i, 1, T0 + dt.timedelta(seconds=i * 99 / 99.0), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(100)]
+    rows += [(1000 + i, 2, T0 + dt.timedelta(seconds=i * 11), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(10)]
+    df = readings(spark, rows)
+    assert series.auto_bucket_seconds(df, ["station_id"], "measured_at", rows_per_bucket=10) == 10
