@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.functions.json_codec import decode_readings
@@ -73,8 +73,7 @@ def malformed_messages(topic_messages: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select("message_id", "reason")
 
 
-def flow_counts(topic_messages: DataFrame, limits: dict[str, float] = ROUTING_LIMITS,
-                spark=None) -> DataFrame:
+def flow_counts(topic_messages: DataFrame, limits: dict[str, float] = ROUTING_LIMITS) -> DataFrame:
     """Messages read, undecodable, and sent to each route, in one aggregate pass."""
     decoded = decode_readings(raw_messages(topic_messages), with_reason=True)
     routed = route_readings(decoded, limits)
@@ -105,11 +104,14 @@ def late_messages(topic_messages: DataFrame) -> DataFrame:
 
     Arrival order is (msg_timestamp, message_id). The running maximum of
     measured_at over earlier arrivals is computed per arrival-time bucket.
+    Needs ``spark.checkpoint.dir``.
     """
     decoded = decode_readings(raw_messages(topic_messages),
                               keep=("message_id", "msg_timestamp"))
+    # Decoded once and checkpointed: sizing the buckets, the per-bucket
+    # maxima and the in-bucket running maxima all read these four columns.
     valid = decoded.filter(F.col("station_id").isNotNull() & F.col("measured_at").isNotNull()) \
-        .select("message_id", "msg_timestamp", "station_id", "measured_at")
+        .select("message_id", "msg_timestamp", "station_id", "measured_at").checkpoint()
     with_max = running_max_before(valid, ["station_id"], ["msg_timestamp", "message_id"],
                                   time_col="msg_timestamp", value_col="measured_at",
                                   out_col="newest_before")
@@ -118,12 +120,3 @@ def late_messages(topic_messages: DataFrame) -> DataFrame:
                        seconds_between(F.col("newest_before"), F.col("measured_at"))
                        .alias("delay_seconds"))
 
-
-def route_window_latest(routed: DataFrame) -> DataFrame:
-    """Newest routed row per station by (measured_at, message_id), via a window.
-
-    Used by streaming micro-batches, which are small and bounded.
-    """
-    w = Window.partitionBy("station_id").orderBy(F.col("measured_at").desc(),
-                                                 F.col("message_id").desc())
-    return routed.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
