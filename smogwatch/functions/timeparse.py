@@ -45,3 +45,12 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def utc_instant(text: str) -> Column:
     """Timestamp literal for 'YYYY-MM-DD HH:MM:SS' read as UTC."""
     return F.to_timestamp(F.lit(text.replace("T", " ") + "Z"), "yyyy-MM-dd HH:mm:ssX")
+
+
+def iso_utc_text(ts: Column, session_time_zone: str) -> Column:
+    """'YYYY-MM-DDTHH:MM:SS.ffffff' of a timestamp in UTC, whatever the session zone.
+
+    ``date_format`` renders in the session zone, so the instant is first
+    shifted by that zone's offset.
+    """
+    return F.date_format(F.to_utc_timestamp(ts, session_time_zone), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -9,6 +9,7 @@ from smogwatch.operators.daily import history_pivot
 from smogwatch.operators.quality import complete
 from smogwatch.operators.series import newest_rows, sequence_rows, with_lags
 from smogwatch.schemas import LOOKBACK, MEASURES, lag_feature_names
+from smogwatch.session import checkpointed
 
 TEST_FRACTION_DENOMINATOR = 5  # the last ceil(s / 5) = ceil(0.2 * s) samples are test
 NEXT_STEP_TARGETS = ("pm25_t_plus_1", "pm10_t_plus_1")
@@ -35,7 +36,7 @@ def chronological_split(samples: DataFrame, keys, order, time_col: str = "measur
     they are checkpointed to the shared checkpoint folder first instead of
     recomputing the lag pipeline.
     """
-    ranked = sequence_rows(samples.checkpoint(), keys, order, time_col=time_col, seq_col="_r",
+    ranked = sequence_rows(checkpointed(samples), keys, order, time_col=time_col, seq_col="_r",
                            total_col="_s")
     n_test = F.ceil(F.col("_s") / F.lit(TEST_FRACTION_DENOMINATOR))
     return ranked.withColumn("is_test", F.col("_r") > F.col("_s") - n_test).drop("_r", "_s")

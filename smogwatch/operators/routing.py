@@ -9,6 +9,7 @@ from smogwatch.functions.json_codec import decode_readings
 from smogwatch.functions.timeparse import seconds_between, utc_date
 from smogwatch.operators.series import running_max_before
 from smogwatch.schemas import MEASURES, ROUTING_LIMITS
+from smogwatch.session import checkpointed
 
 ROUTES = ("processed", "anomalies", "incomplete")
 
@@ -111,7 +112,8 @@ def late_messages(topic_messages: DataFrame) -> DataFrame:
     # Decoded once and checkpointed: sizing the buckets, the per-bucket
     # maxima and the in-bucket running maxima all read these four columns.
     valid = decoded.filter(F.col("station_id").isNotNull() & F.col("measured_at").isNotNull()) \
-        .select("message_id", "msg_timestamp", "station_id", "measured_at").checkpoint()
+        .select("message_id", "msg_timestamp", "station_id", "measured_at")
+    valid = checkpointed(valid)
     with_max = running_max_before(valid, ["station_id"], ["msg_timestamp", "message_id"],
                                   time_col="msg_timestamp", value_col="measured_at",
                                   out_col="newest_before")

@@ -8,6 +8,7 @@ executor, and a restarted driver, sees the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,16 +37,29 @@ def build_session(master: str | None = None, app_name: str = "smogwatch",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local session (one machine, as
+    in tests) without it gets a fresh scratch folder of its own.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        root = tempfile.mkdtemp(prefix="smogwatch-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (set up if needed)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared workspace."""
     return f"{checkpoint_root(spark)}/smogwatch/{job}/run-{uuid.uuid4().hex[:12]}"
