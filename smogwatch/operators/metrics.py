@@ -27,14 +27,6 @@ def reading_aqi(readings: DataFrame) -> DataFrame:
             .withColumn("aqi_category", banded_category(F.col("aqi"))))
 
 
-def stat_columns() -> list[str]:
-    cols = []
-    for m in MEASURES:
-        s = STAT_SUFFIX[m]
-        cols += [f"min_{s}", f"max_{s}", f"mean_{s}", f"std_{s}"]
-    return cols
-
-
 def _block_aggregates() -> list:
     """Partial-aggregatable statistics: min, max, exact sum, count, sum of squares."""
     aggs = [F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at"),

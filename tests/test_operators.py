@@ -8,7 +8,6 @@ from pyspark.sql import Window
 
 from smogwatch.operators import (anomalies, asof, audit, daily, features, metrics, payloads, quality,
                                  registry, series)
-from smogwatch.schemas import MEASURES
 
 T0 = dt.datetime(2025, 1, 1)
 READING_SCHEMA = ("id long, station_id long, measured_at timestamp, pm1 double, pm10 double, "
