@@ -34,6 +34,11 @@ def null_rate_gate(readings: DataFrame, max_pct: float = 50.0) -> DataFrame:
     return out.withColumn("passed", passed)
 
 
+def table_summary(df: DataFrame, time_col: str = "measured_at") -> DataFrame:
+    """Row count and newest record time of a table, in one aggregate."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"), F.max(time_col).alias("latest_at"))
+
+
 def last_training(training_log: DataFrame) -> DataFrame:
     return training_log.groupBy("station_id").agg(F.max("trained_at").alias("last_trained_at"))
 

@@ -155,3 +155,15 @@ def newest_rows(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column]
     """
     w = Window.partitionBy(*keys).orderBy(*order_desc)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
+
+
+def time_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("measured_at", "id"),
+                 partitions: int | None = None) -> DataFrame:
+    """The series in ascending time, as range partitions sorted within.
+
+    Range partitioning samples the keys, so one series can span several
+    partitions; reading the partitions in order gives the whole order.
+    """
+    cols = [*keys, *order]
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols)

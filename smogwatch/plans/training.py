@@ -62,13 +62,8 @@ def evaluate(samples: DataFrame, models: DataFrame, targets: Sequence[str]) -> D
     truth = test.select("station_id", "measured_at", "_sid",
                         *[F.col(t).alias(f"_y_{t}") for t in targets])
     joined = preds.join(truth, ["station_id", "measured_at", "_sid"])
-    sq = sum((F.col(t) - F.col(f"_y_{t}")) ** 2 for t in targets)
-    ab = sum(F.abs(F.col(t) - F.col(f"_y_{t}")) for t in targets)
-    m = joined.groupBy("station_id", "algorithm").agg(
-        F.count(F.lit(1)).alias("n_test"), F.sum(sq).alias("_sq"), F.sum(ab).alias("_ab"))
-    m = m.select("station_id", "algorithm", "n_test",
-                 F.sqrt(F.col("_sq") / (F.col("n_test") * len(targets))).alias("rmse"),
-                 (F.col("_ab") / (F.col("n_test") * len(targets))).alias("mae"))
+    m = regression_metrics(joined, ["station_id", "algorithm"], [(t, f"_y_{t}") for t in targets]) \
+        .withColumnRenamed("n_rows", "n_test")
     n_train = samples.groupBy("station_id").agg(F.count_if(~F.col("is_test")).alias("n_train"))
     algos = models.select("station_id", "algorithm").distinct()
     out = (algos.join(n_train, "station_id").join(m, ["station_id", "algorithm"], "left")
@@ -80,6 +75,19 @@ def evaluate(samples: DataFrame, models: DataFrame, targets: Sequence[str]) -> D
         "station_id", "algorithm", "n_train", "n_test", "rmse", "mae", "is_best")
 
 
+def regression_metrics(scored: DataFrame, keys: Sequence[str],
+                       pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """RMSE and MAE pooled over every (prediction, truth) pair of columns:
+    one square root of the mean of all squared errors, per group."""
+    sq = sum(F.coalesce((F.col(p) - F.col(y)) ** 2, F.lit(0.0)) for p, y in pairs)
+    ab = sum(F.coalesce(F.abs(F.col(p) - F.col(y)), F.lit(0.0)) for p, y in pairs)
+    n = sum(F.count(F.col(p) - F.col(y)) for p, y in pairs)
+    agg = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(sq).alias("_sq"),
+                                    F.sum(ab).alias("_ab"), n.alias("_n"))
+    return agg.select(*keys, "n_rows", F.sqrt(F.col("_sq") / F.col("_n")).alias("rmse"),
+                      (F.col("_ab") / F.col("_n")).alias("mae"))
+
+
 def record_runs(metrics: DataFrame, experiment: str, run_dir: str, workspace: str,
                 params: dict[str, str]) -> DataFrame:
     """Log every candidate as a run (params, metrics, model location) and

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -129,3 +130,23 @@ def upsert_partitions(new: DataFrame, table: str, keys: Sequence[str], partition
     (staged.select(*new.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
     return spark.read.parquet(table)
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows in the column order and types of ``schema``; absent fields are NULL."""
+    cols = []
+    for field in schema.fields:
+        src = F.col(field.name) if field.name in df.columns else F.lit(None)
+        cols.append(src.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, num_partitions: int = 1) -> DataFrame:
+    """A database table read in ``num_partitions`` parallel range slices of
+    ``partition_column`` (one connection per slice)."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                               upperBound=upper, numPartitions=num_partitions, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)

@@ -240,3 +240,12 @@ def test_bucket_width_follows_the_densest_series(spark):
     rows += [(1000 + i, 2, T0 + dt.timedelta(seconds=i * 11), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for i in range(10)]
     df = readings(spark, rows)
     assert series.auto_bucket_seconds(df, ["station_id"], "measured_at", rows_per_bucket=10) == 10
+
+
+def test_table_summary_and_time_order(spark):
+    df = readings(spark, series_rows(30)[::-1])
+    s = quality.table_summary(df).first()
+    assert s["row_count"] == 30 and s["latest_at"] == T0 + dt.timedelta(minutes=290)
+    ordered = series.time_ordered(df, ["station_id"], partitions=3)
+    ids = [r["id"] for r in ordered.collect()]
+    assert ids == sorted(ids)

@@ -81,3 +81,23 @@ def test_people_filter_counts(spark):
     assert got == {"Ann": "Ann from Oslo is an adult", "Cy": None, "Ed": "Ed from Bonn is an adult"}
     counts = spark.read.parquet(f"{ws}/people_counts").first()
     assert (counts["input"], counts["output"], counts["filtered"]) == (6, 3, 3)
+
+
+def test_conform_fills_absent_fields(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("pm25", T.DoubleType()),
+                           T.StructField("rh", T.DoubleType())])
+    out = tables.conform(spark.createDataFrame([(1, 2)], "pm25 int, id int"), schema)
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schema]
+    assert out.first() == (2, 1.0, None)
+
+
+def test_history_csv_reader_keeps_named_columns(spark):
+    folder = _scratch()
+    with open(f"{folder}/h.csv", "w") as f:
+        f.write("location_id,sensors_id,location,datetimeUtc,datetimeLocal,timezone,latitude,longitude,"
+                "parameter,units,value\n")
+        f.write('7,70,"Somewhere",2025-01-01T00:00:00Z,2025-01-01T04:00:00+04:00,Asia/Dubai,1.0,2.0,pm25,ug,3.5\n')
+    from smogwatch.sources import landing
+    row = landing.read_history_csv(spark, folder).first()
+    assert (row["location_id"], row["parameter"], row["value"]) == (7, "pm25", 3.5)
