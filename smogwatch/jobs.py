@@ -31,73 +31,90 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # --- routing of raw messages -------------------------------------------------
 
 def route_latest_message(spark, tables_dir):
+    """Each station's newest raw message, routed: what a scheduled consumer that
+    routes one reading per run would do."""
     return routing.route_latest_message(_t(spark, tables_dir, "topic_messages"))
 
 
 def malformed_messages(spark, tables_dir):
+    """Quarantine report: raw messages that cannot be fully decoded, with the first reason."""
     return routing.malformed_messages(_t(spark, tables_dir, "topic_messages"))
 
 
 def flow_counts(spark, tables_dir):
+    """Counts of one routing run: messages read, undecodable, and sent to each route."""
     return routing.flow_counts(_t(spark, tables_dir, "topic_messages"))
 
 
 def late_messages(spark, tables_dir):
+    """Raw messages that arrived after a newer reading of their station (what a stream treats as late)."""
     return routing.late_messages(_t(spark, tables_dir, "topic_messages"))
 
 
 def daily_route_counts(spark, tables_dir):
+    """Per station and UTC day, raw messages per route."""
     return routing.daily_route_counts(_t(spark, tables_dir, "topic_messages"))
 
 
 # --- statistics of stored readings --------------------------------------------
 
 def reading_aqi(spark, tables_dir):
+    """Banded AQI sub-indices, index and category of every stored reading."""
     return metrics.reading_aqi(_t(spark, tables_dir, "readings"))
 
 
 def block_metrics(spark, tables_dir):
+    """Statistics and AQI of every complete block of 60 consecutive readings per station."""
     return metrics.block_metrics(_t(spark, tables_dir, "readings"))
 
 
 def latest_block_stats(spark, tables_dir):
+    """Statistics and AQI of each station's newest 60 readings."""
     return metrics.latest_block_stats(_t(spark, tables_dir, "readings"))
 
 
 def latest_reading(spark, tables_dir):
+    """The newest stored reading of every station."""
     return metrics.latest_reading(_t(spark, tables_dir, "readings"))
 
 
 def last_n_readings(spark, tables_dir):
+    """The six newest readings per station, oldest first, as a forecaster reads them."""
     return metrics.last_n_readings(_t(spark, tables_dir, "readings"), 6)
 
 
 def series_positions(spark, tables_dir):
+    """Position of each reading in its station's series and the gap to the previous one."""
     return metrics.series_positions(_t(spark, tables_dir, "readings"))
 
 
 def repeated_readings(spark, tables_dir):
+    """Retried inserts (same station, time and measures) with the id to keep."""
     return metrics.repeated_readings(_t(spark, tables_dir, "readings"))
 
 
 # --- long readings -------------------------------------------------------------
 
 def daily_parameter_means(spark, tables_dir):
+    """Daily mean and count of every reported parameter per station."""
     return daily.daily_parameter_means(_t(spark, tables_dir, "parameter_readings"))
 
 
 def history_pivot(spark, tables_dir):
+    """The hourly history export as one wide row per station and hour."""
     return daily.history_pivot(_t(spark, tables_dir, "history_export"))
 
 
 # --- thresholds ------------------------------------------------------------------
 
 def anomaly_details(spark, tables_dir):
+    """Every measure of every reading at or above its warning or danger level."""
     return anomalies.anomaly_details(_t(spark, tables_dir, "readings"),
                                      _t(spark, tables_dir, "thresholds"))
 
 
 def daily_anomaly_summary(spark, tables_dir):
+    """Threshold crossings per station, day, parameter and severity."""
     return anomalies.daily_anomaly_summary(_t(spark, tables_dir, "readings"),
                                            _t(spark, tables_dir, "thresholds"))
 
@@ -105,20 +122,24 @@ def daily_anomaly_summary(spark, tables_dir):
 # --- quality gates -------------------------------------------------------------
 
 def null_rate_gate(spark, tables_dir):
+    """Training-data gate: NULL shares of pm25, pm10 and pm1 per station and pass/fail."""
     return quality.null_rate_gate(_t(spark, tables_dir, "readings"))
 
 
 def retrain_gate(spark, tables_dir):
+    """Readings since each station's last training, and whether enough arrived to retrain."""
     return quality.retrain_gate(_t(spark, tables_dir, "readings"),
                                 _t(spark, tables_dir, "training_log"), min_rows=2)
 
 
 def retrain_readiness(spark, tables_dir):
+    """One retraining decision per station from the new-row, NULL-rate and size gates."""
     return quality.retrain_readiness(_t(spark, tables_dir, "readings"),
                                      _t(spark, tables_dir, "training_log"))
 
 
 def station_quality(spark, tables_dir):
+    """Completeness and freshness of each station's readings."""
     return quality.station_quality(_t(spark, tables_dir, "readings"), QUALITY_AS_OF,
                                    STALE_AFTER_MINS)
 
@@ -126,18 +147,22 @@ def station_quality(spark, tables_dir):
 # --- features --------------------------------------------------------------------
 
 def next_step_samples(spark, tables_dir):
+    """Lag samples for next-step pm25/pm10 forecasting, with a chronological split."""
     return features.next_step_samples(_t(spark, tables_dir, "readings"))
 
 
 def horizon_samples(spark, tables_dir):
+    """Lag samples for six-step pm25 forecasting from the hourly history."""
     return features.horizon_samples(_t(spark, tables_dir, "history_export"))
 
 
 def serving_features(spark, tables_dir):
+    """Each station's newest complete six-reading window as model inputs."""
     return features.serving_features(_t(spark, tables_dir, "readings"))
 
 
 def serving_feature_replay(spark, tables_dir):
+    """Every complete six-reading window, for replaying forecasts over history."""
     return features.serving_feature_replay(_t(spark, tables_dir, "readings"))
 
 
@@ -149,32 +174,39 @@ def _reconciled(spark, tables_dir):
 
 
 def forecast_accuracy(spark, tables_dir):
+    """Pooled RMSE and MAE of reconciled forecasts per model version."""
     return monitor.forecast_accuracy(_reconciled(spark, tables_dir))
 
 
 def forecast_error_daily(spark, tables_dir):
+    """Daily forecast error per station and model version, for drift monitoring."""
     return monitor.forecast_error_daily(_reconciled(spark, tables_dir))
 
 
 def recent_predictions(spark, tables_dir):
+    """The 50 newest reconciled predictions per station, newest first."""
     return monitor.recent_predictions(_reconciled(spark, tables_dir), 50)
 
 
 def latest_prediction(spark, tables_dir):
+    """The newest reconciled prediction of each station."""
     return monitor.latest_prediction(_reconciled(spark, tables_dir))
 
 
 def linear_aqi_forecasts(spark, tables_dir):
+    """Linear AQI and category of every stored forecast, before actuals exist."""
     return monitor.linear_aqi_forecasts(_t(spark, tables_dir, "forecasts"))
 
 
 # --- model registry ----------------------------------------------------------------
 
 def select_best_runs(spark, tables_dir):
+    """The winning candidate run of each training (least RMSE, fixed tie order)."""
     return registry.select_best_runs(_t(spark, tables_dir, "model_runs"))
 
 
 def promote_alias(spark, tables_dir):
+    """Which model versions took production, and which holds it now."""
     best = registry.select_best_runs(_t(spark, tables_dir, "model_runs"))
     return registry.promote_alias(registry.register_model_versions(best))
 
@@ -182,15 +214,18 @@ def promote_alias(spark, tables_dir):
 # --- payloads -------------------------------------------------------------------------
 
 def sensor_catalog(spark, tables_dir):
+    """The sensor lookup built from metadata payloads."""
     return payloads.sensor_catalog(_t(spark, tables_dir, "location_payloads"))
 
 
 def resolve_sensor_values(spark, tables_dir):
+    """Usable sensor values of the latest-value payloads, one long row each."""
     return payloads.resolve_sensor_values(_t(spark, tables_dir, "latest_payloads"),
                                           _t(spark, tables_dir, "location_payloads"))
 
 
 def unresolved_payload_entries(spark, tables_dir):
+    """Quarantine report of payload content that ingestion cannot use."""
     return payloads.unresolved_payload_entries(_t(spark, tables_dir, "latest_payloads"),
                                                _t(spark, tables_dir, "location_payloads"))
 
@@ -223,11 +258,13 @@ def drain_topics_to_tables(spark, tables_dir):
 
 
 def people_filter_enrich(spark, tables_dir):
+    """Demo topic-to-topic job: adults kept, a sentence added, counts recorded."""
     run = _run_dir(spark, "people_filter_enrich")
     return ingest.filter_enrich_people(_t(spark, tables_dir, "people_feed"), run, f"{run}/topics")
 
 
 def publish_readings_json(spark, tables_dir):
+    """Stored readings published as JSON messages to a topic folder."""
     run = _run_dir(spark, "publish_readings_json")
     return ingest.publish_readings(_t(spark, tables_dir, "readings"), f"{run}/topics")
 
@@ -330,11 +367,13 @@ def retrain_models(spark, tables_dir):
 
 
 def backfill_models(spark, tables_dir):
+    """Date-range training under the backfill model names, which are never served."""
     run = _run_dir(spark, "backfill_models")
     return training.backfill(_t(spark, tables_dir, "readings"), BACKFILL_START, BACKFILL_END, run)
 
 
 def horizon_forecast(spark, tables_dir):
+    """Six-step pm25 forecasters per station, staged Production or Archived."""
     run = _run_dir(spark, "horizon_forecast")
     return training.horizon(_t(spark, tables_dir, "history_export"), run)
 
@@ -355,6 +394,7 @@ def predict_and_reconcile(spark, tables_dir):
 
 
 def station_nowcast(spark, tables_dir):
+    """Current next-step forecast per station from its production model."""
     run = _run_dir(spark, "station_nowcast")
     readings, production = _production(spark, tables_dir, run)
     return serving.station_nowcast(readings, production)
@@ -382,8 +422,10 @@ def _tree_diagnostics(spark, tables_dir, algorithm, count_col):
 
 
 def fit_forest_forecaster(spark, tables_dir):
+    """Per station and target, a 100-tree forest with fit diagnostics; models saved."""
     return _tree_diagnostics(spark, tables_dir, "random_forest", "n_trees")
 
 
 def fit_boosted_forecaster(spark, tables_dir):
+    """Per station and target, 100-stage boosted trees with fit diagnostics; models saved."""
     return _tree_diagnostics(spark, tables_dir, "gradient_boosting", "n_stages")

@@ -12,4 +12,5 @@ def expected_sql(name: str) -> str:
 
 
 def expected_sql_names() -> list[str]:
+    """Names of the jobs that have an expected-result statement."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -45,6 +45,7 @@ def daily_anomaly_summary(readings: DataFrame, thresholds: DataFrame) -> DataFra
 
 
 def default_thresholds(spark: SparkSession) -> DataFrame:
+    """The default warning and danger levels as a DataFrame."""
     return spark.createDataFrame(
         list(DEFAULT_THRESHOLDS),
         "parameter string, warning_level double, danger_level double, units string")

@@ -40,6 +40,7 @@ def table_summary(df: DataFrame, time_col: str = "measured_at") -> DataFrame:
 
 
 def last_training(training_log: DataFrame) -> DataFrame:
+    """The latest training time of each station in the training log."""
     return training_log.groupBy("station_id").agg(F.max("trained_at").alias("last_trained_at"))
 
 

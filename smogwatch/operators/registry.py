@@ -10,6 +10,7 @@ ALGORITHM_ORDER = ("linear", "random_forest", "gradient_boosting")
 
 
 def algorithm_rank(col: str = "algorithm"):
+    """Tie-break rank of an algorithm (linear first)."""
     expr = F.when(F.col(col) == ALGORITHM_ORDER[0], F.lit(0))
     for i, name in enumerate(ALGORITHM_ORDER[1:], start=1):
         expr = expr.when(F.col(col) == name, F.lit(i))

@@ -36,6 +36,7 @@ def route_column(limits: dict[str, float] = ROUTING_LIMITS) -> Column:
 
 
 def raw_messages(topic_messages: DataFrame, topic: str = "raw_data") -> DataFrame:
+    """Messages of one topic (raw readings by default)."""
     return topic_messages.filter(F.col("topic") == topic)
 
 

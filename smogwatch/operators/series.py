@@ -49,6 +49,7 @@ DEFAULT_CHUNK_ROWS = 4096
 
 
 def time_bucket(ts: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+    """Index of the ``bucket_seconds`` wide time bucket holding ``ts``."""
     return F.floor(F.unix_micros(ts) / F.lit(float(bucket_seconds) * 1e6)).cast("long")
 
 

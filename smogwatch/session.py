@@ -66,6 +66,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -24,11 +24,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def snapshot_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers of the complete snapshots of a keyed table."""
     if not path_exists(spark, table):
         return []
     fs, hpath = _fs(spark, table)

@@ -93,5 +93,6 @@ def stream_block_metrics(readings: DataFrame, workspace: str, block_rows: int =
 
 
 def emitted_blocks(spark: SparkSession, workspace: str) -> DataFrame:
+    """Every block emitted so far by the stream."""
     out = spark.read.parquet(f"{workspace}/metrics").drop("batch_id")
     return out

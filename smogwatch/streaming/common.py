@@ -24,6 +24,7 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def batch_folder(table: str, batch_id: int) -> str:
+    """Output folder of one micro-batch of a table."""
     return f"{table}/batch_id={batch_id:09d}"
 
 

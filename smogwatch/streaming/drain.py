@@ -30,5 +30,6 @@ def stream_drain(messages: DataFrame, workspace: str) -> None:
 
 
 def drained_rows(spark: SparkSession, workspace: str) -> DataFrame:
+    """Rows stored so far in the readings and anomalies tables."""
     parts = [spark.read.parquet(f"{workspace}/{t}").select(*DRAINED_COLUMNS) for t in DRAIN_TARGETS.values()]
     return parts[0].unionByName(parts[1])

@@ -139,4 +139,5 @@ def stream_predict_reconcile(readings: DataFrame, workspace: str, production_fn,
 
 
 def reconciled_predictions(spark: SparkSession, workspace: str) -> DataFrame:
+    """Every reconciled prediction emitted so far."""
     return spark.read.parquet(f"{workspace}/predictions").select(*PREDICTION_COLUMNS)

@@ -49,4 +49,5 @@ def stream_route(messages: DataFrame, workspace: str, limits=routing.ROUTING_LIM
 
 
 def routed_rows(spark: SparkSession, workspace: str) -> DataFrame:
+    """Every message routed so far."""
     return spark.read.parquet(f"{workspace}/routed").select(*ROUTED_COLUMNS)
