@@ -92,6 +92,7 @@ def _with(**changes):
 
 
 def test_routing_cases(spark):
+    # Messages are made up for the test, including the truncated and corrupted ones.
     cases = [
         (_with(), "processed"),
         (_with(pm25=39.99), "processed"),
@@ -108,6 +109,7 @@ def test_routing_cases(spark):
 
 
 def test_decoding_fields(spark):
+    # Made-up messages with malformed times, a float station id and a non-object.
     values = [
         _with(measured_at="2025-01-01T00:00:01.5"),
         _with(measured_at="2025-01-01 00:00:01"),
@@ -122,6 +124,7 @@ def test_decoding_fields(spark):
 
 
 def test_malformed_reasons(spark):
+    # Deliberately broken messages, made up for the test.
     values = ["not json", _with(measured_at=...), _with(station_id="7"), _with(pm25="5"),
               _with(pm25=None), _with()]
     df = _messages(spark, values).withColumn("topic", F.lit("raw_data"))

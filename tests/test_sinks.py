@@ -45,6 +45,7 @@ def test_insert_if_absent_existing_rows_win(spark):
 
 
 def _topic_rows(spark):
+    # Made-up topic messages; the last one lacks its time on purpose.
     rows = []
     for i in range(10):
         topic = "processed_data" if i % 2 == 0 else "anomalies"
