@@ -85,4 +85,6 @@ def materialize(df, path: str, partition_by: list[str] | None = None):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read with the written schema: an empty partitioned result has no data
+    # files to infer it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -120,7 +120,7 @@ def upsert_partitions(new: DataFrame, table: str, keys: Sequence[str], partition
     spark = new.sparkSession
     keys = list(keys)
     if path_exists(spark, table):
-        old = spark.read.parquet(table)
+        old = spark.read.schema(new.schema).parquet(table)
         touched = new.select(partition_col).distinct()
         old_touched = old.join(touched, on=partition_col, how="left_semi")
         kept = old_touched.join(new.select(*keys), on=keys, how="left_anti")
@@ -128,10 +128,10 @@ def upsert_partitions(new: DataFrame, table: str, keys: Sequence[str], partition
     else:
         merged = new
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(new.schema).parquet(staging)
     (staged.select(*new.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
-    return spark.read.parquet(table)
+    return spark.read.schema(new.schema).parquet(table).select(*new.columns)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
