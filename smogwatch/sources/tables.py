@@ -119,14 +119,15 @@ def upsert_partitions(new: DataFrame, table: str, keys: Sequence[str], partition
     """
     spark = new.sparkSession
     keys = list(keys)
-    if path_exists(spark, table):
-        old = spark.read.schema(new.schema).parquet(table)
-        touched = new.select(partition_col).distinct()
-        old_touched = old.join(touched, on=partition_col, how="left_semi")
-        kept = old_touched.join(new.select(*keys), on=keys, how="left_anti")
-        merged = new.unionByName(kept.select(*new.columns))
-    else:
-        merged = new
+    if not path_exists(spark, table):
+        # Nothing to merge with: the first write goes straight to the table.
+        new.write.mode("overwrite").partitionBy(partition_col).parquet(table)
+        return spark.read.schema(new.schema).parquet(table).select(*new.columns)
+    old = spark.read.schema(new.schema).parquet(table)
+    touched = new.select(partition_col).distinct()
+    old_touched = old.join(touched, on=partition_col, how="left_semi")
+    kept = old_touched.join(new.select(*keys), on=keys, how="left_anti")
+    merged = new.unionByName(kept.select(*new.columns))
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.schema(new.schema).parquet(staging)
     (staged.select(*new.columns).write.mode("overwrite")
