@@ -52,6 +52,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+def small_letters(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z and the accented capitals of Western Europe made small."""
+    data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)
+    data[1:][capital] += np.uint8(32)
+    return data
+
+
 class Words:
     """Words of several texts, in order.
 
@@ -81,12 +89,18 @@ class Words:
 
 
 class WordReader:
-    """Reads words; keeps the tables that hashing needs, so make one per task."""
+    """Reads words; keeps the tables that hashing needs, so make one per task.
+
+    With ``letters``, words are runs of letters only: of A-Z, a-z and everything beyond ASCII.
+    """
 
-    def __init__(self):
+    def __init__(self, letters: bool = False):
         self._byte = mix(np.arange(256, dtype=np.uint64), 1)
         self._space = np.zeros(256, bool)
         self._space[[32, *range(9, 14)]] = True
+        if letters:
+            self._space[:128] = [not chr(c).isalpha() for c in range(128)]
+        self._letters = letters
         self._lower = np.arange(256, dtype=np.uint8)
         self._lower[65:91] += 32
         self._powers = self._inverses = np.ones(1, np.uint64)
@@ -103,7 +117,7 @@ class WordReader:
         """Words of ``texts``; ``lower`` makes A-Z small before hashing."""
         data, bounds = text_bytes(texts)
         if lower:
-            data = self._lower[data]
+            data = small_letters(data) if self._letters else self._lower[data]
         self._grow(len(data) + 1)
         inside = ~self._space[data]
         edges = bounds[(bounds > 0) & (bounds < len(data))]
