@@ -30,6 +30,8 @@ from smogwatch.llm.words import WordReader, group_starts, mix, text_pieces
 SEED = np.dtype([("key", "<u8"), ("doc", "<i8"), ("mark", "<u4"), ("start", "<i4"), ("runs", "<u2")])
 SPAN = np.dtype([("doc", "<i8"), ("mark", "<u4"), ("start", "<i4"), ("end", "<i4")])
 NO_ID = -(1 << 63)
+# Runs that a task holds before it sends their seeds on.
+RUNS_AT_ONCE = 1_500_000
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def _spans(seeds: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 5,
-                   bucket_bytes: int = 16 << 20) -> DataFrame:
+                   bucket_bytes: int = 4 << 20) -> DataFrame:
     """Spans of words that occur earlier in the corpus, packed as ``SPAN`` records.
 
     ``docs`` has ``doc_id``, ``mark`` (32 bits that tell rows with one id apart)
@@ -91,27 +93,33 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 5,
     buckets = bucket_count(docs, bucket_bytes)
 
     def find(batches):
-        reader = WordReader()
+        reader, parts = WordReader(), []
         for batch in batches:
-            parts = [_seeds(reader, piece, min_words, seed_words) for piece in text_pieces(batch)]
-            if not parts or not sum(len(seeds) for seeds, _ in parts):
-                continue
-            seeds, runs = (np.concatenate(x) for x in zip(*parts))
-            begin = np.cumsum(seeds["runs"], dtype=np.int64) - seeds["runs"]
-            around = mix(np.add.reduceat(mix(runs, 2), begin)) ^ seeds["key"]
-            settled = _later(around, seeds["doc"], seeds["start"])
-            known = seeds[settled]
-            if len(known):
-                ends = known["start"] + known["runs"].astype(np.int32) + (min_words - 1)
-                yield with_columns(packed(_spans(known, known["start"], ends), bucket_of(known["key"], buckets),
-                                          "spans"), names, types)
-            bucket = bucket_of(seeds["key"], buckets)
-            keep = np.repeat(~settled, seeds["runs"])
-            open_seeds = packed(seeds[~settled], bucket[~settled], "seeds")
-            open_runs = packed((runs[keep] >> np.uint64(32)).astype("<u4"),
-                               np.repeat(bucket[~settled], seeds["runs"][~settled]), "runs")
-            yield with_columns(pa.RecordBatch.from_arrays([*open_seeds.columns, open_runs["runs"]],
-                                                          ["bucket", "seeds", "runs"]), names, types)
+            for piece in text_pieces(batch):
+                parts.append(_seeds(reader, piece, min_words, seed_words))
+                if sum(len(runs) for _, runs in parts) >= RUNS_AT_ONCE:
+                    yield from settle(parts)
+                    parts = []
+        yield from settle(parts)
+
+    def settle(parts):
+        seeds, runs = (np.concatenate(x) for x in zip(*parts)) if parts else ((), ())
+        if not len(seeds):
+            return
+        begin = np.cumsum(seeds["runs"], dtype=np.int64) - seeds["runs"]
+        around = mix(np.add.reduceat(mix(runs, 2), begin)) ^ seeds["key"]
+        settled = _later(around, seeds["doc"], seeds["start"])
+        known = seeds[settled]
+        if len(known):
+            ends = known["start"] + known["runs"].astype(np.int32) + (min_words - 1)
+            yield with_columns(packed(_spans(known, known["start"], ends), bucket_of(known["key"], buckets), "spans"),
+                               names, types)
+        rest = seeds[~settled]
+        bucket = bucket_of(rest["key"], buckets)
+        short = (runs[np.repeat(~settled, seeds["runs"])] >> np.uint64(32)).astype("<u4")
+        yield with_columns(pa.RecordBatch.from_arrays(
+            [*packed(rest, bucket, "seeds").columns, packed(short, np.repeat(bucket, rest["runs"]))["data"]],
+            ["bucket", "seeds", "runs"]), names, types)
 
     def extend(table):
         seeds, runs = unpacked(table, SEED, "seeds"), unpacked(table, np.dtype("<u4"), "runs")
