@@ -66,6 +66,11 @@ def _seeds(reader: WordReader, batch: pa.RecordBatch, min_words: int, seed_words
     return seeds, runs[at]
 
 
+def _bucket(seeds: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each seed; seeds are the smallest of many hashes, so they are spread out again."""
+    return bucket_of(mix(seeds["key"], 12), buckets)
+
+
 def _later(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which entries have an equal key at an earlier (doc, start)."""
     order = np.lexsort((start, doc, key))
@@ -112,10 +117,9 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 5,
         known = seeds[settled]
         if len(known):
             ends = known["start"] + known["runs"].astype(np.int32) + (min_words - 1)
-            yield with_columns(packed(_spans(known, known["start"], ends), bucket_of(known["key"], buckets), "spans"),
-                               names, types)
+            yield with_columns(packed(_spans(known, known["start"], ends), _bucket(known, buckets), "spans"), names, types)
         rest = seeds[~settled]
-        bucket = bucket_of(rest["key"], buckets)
+        bucket = _bucket(rest, buckets)
         short = (runs[np.repeat(~settled, seeds["runs"])] >> np.uint64(32)).astype("<u4")
         yield with_columns(pa.RecordBatch.from_arrays(
             [*packed(rest, bucket, "seeds").columns, packed(short, np.repeat(bucket, rest["runs"]))["data"]],
