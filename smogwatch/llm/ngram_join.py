@@ -118,7 +118,7 @@ def document_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, node long, n_shingles long")
 
 
-def candidate_edges(docs: DataFrame, size: int, percent: int, bucket_bytes: int = 64 << 20) -> DataFrame:
+def candidate_edges(docs: DataFrame, size: int, percent: int, bucket_bytes: int = 16 << 20) -> DataFrame:
     """Edges ``a``, ``b`` that connect all sets which agree on a range of n-grams."""
     buckets = bucket_count(docs, bucket_bytes)
 
