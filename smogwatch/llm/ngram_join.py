@@ -7,6 +7,9 @@ sets overlap by ``percent`` of the union or more.
    the order of their hashes, are cut into one range more than a pair of such
    sets can differ in, so the two agree on a whole range. Sets that agree on a
    range are candidates; only candidates that hang together have to meet.
+   N-grams that very many documents share say little and would tie unrelated
+   documents together, so they are left out of the ranges, unless they make up
+   most of a document.
 2. Prefix trees. A group of candidates orders its n-grams alike, common ones
    first, and stores the sets as paths of a tree. A set walks the tree once:
    overlap with a shared path is counted once for all sets below it, and a
@@ -34,6 +37,8 @@ EDGE = np.dtype([("key", "<u8"), ("node", "<i8")])
 # Sets with more ranges always agree on some that have n-grams (the chance of
 # the contrary is below 1e-9 for a pair that only just links).
 EMPTY_RANGES = 16
+# Share of documents from which an n-gram is common, and of a document's n-grams that must be left without those.
+COMMON_SHARE, LEAST_REST = 0.001, 0.3
 
 
 class Sets:
@@ -71,26 +76,40 @@ def _levels(longest: int, percent: int) -> np.ndarray:
     return np.array([*tops, *((tops[-1] + 1) * 100 // percent for _ in "1")])
 
 
-def _ranges(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-gram ranges of each set, for its size class and the next, with the text."""
+def _ranges(sets: Sets, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the n-gram ranges of each set, for its size class and the next, with the text.
+
+    Sets of which at least ``LEAST_REST`` is left without ``common`` n-grams give
+    ranges of that rest; those with little more than that, or less, give ranges
+    of all their n-grams. The overlap is as wide as linked sets can differ, so
+    two of them always have one kind in common.
+    """
     tops = _levels(int(sets.size.max(initial=0)), percent)
     level = np.searchsorted(tops, sets.size)
+    at = np.minimum(np.searchsorted(common, sets.gram), max(len(common) - 1, 0))
+    rare = common[at] != sets.gram if len(common) else np.ones(len(sets.gram), bool)
+    rest = np.bincount(sets.text[rare], minlength=len(sets.size)) / np.maximum(sets.size, 1)
+    most = (100 * LEAST_REST + 100 - percent) / percent
     keys, texts = [], []
-    value, high = mix(sets.gram, 7), sets.gram >> np.uint64(32)
-    for up in (0, 1):
-        top = tops[np.minimum(level + up, len(tops) - 1)]
-        parts = np.where(sets.size > 0, 2 * top * (100 - percent) // (100 + percent) + 1, 0)
-        begin = np.cumsum(parts) - parts
-        cell = begin[sets.text] + (high * parts[sets.text].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        total = np.zeros(int(parts.sum()), np.uint64)
-        new = group_starts(cell)
-        if len(new):
-            total[cell[new]] = np.add.reduceat(value, new)
-        text = np.repeat(np.arange(len(parts)), parts)
-        place = (np.arange(len(total)) - begin[text]) * 4096 + level[text] + up
-        use = (total != 0) | (parts[text] <= EMPTY_RANGES)
-        keys.append(mix(total[use] + mix(place[use].astype(np.uint64), 8)))
-        texts.append(text[use])
+    for way, (takes, grams) in enumerate(((rest >= LEAST_REST, rare), (rest <= most, np.ones(len(rare), bool)))):
+        if not len(common) and way:  # both ways are the same
+            break
+        use = grams & takes[sets.text]
+        owner, value, high = sets.text[use], mix(sets.gram[use], 7 + way), sets.gram[use] >> np.uint64(32)
+        for up in (0, 1):
+            top = tops[np.minimum(level + up, len(tops) - 1)]
+            parts = np.where(takes & (sets.size > 0), 2 * top * (100 - percent) // (100 + percent) + 1, 0)
+            begin = np.cumsum(parts) - parts
+            cell = begin[owner] + (high * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            total = np.zeros(int(parts.sum()), np.uint64)
+            new = group_starts(cell)
+            if len(new):
+                total[cell[new]] = np.add.reduceat(value, new)
+            text = np.repeat(np.arange(len(parts)), parts)
+            place = ((np.arange(len(total)) - begin[text]) * 4096 + level[text] + up) * 2 + way
+            full = (total != 0) | (parts[text] <= EMPTY_RANGES)
+            keys.append(mix(total[full] + mix(place[full].astype(np.uint64), 8)))
+            texts.append(text[full])
     return np.concatenate(keys), np.concatenate(texts)
 
 
@@ -118,9 +137,34 @@ def document_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, node long, n_shingles long")
 
 
+def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of n-grams that ``COMMON_SHARE`` of all documents have.
+
+    Each batch reports those that are common in it, so there are at most
+    ``1 / COMMON_SHARE`` times the n-grams of a mean document, whatever the size
+    of the corpus. Which n-grams are found affects the work to do, not the result.
+    """
+    def count(batches):
+        reader = WordReader()
+        for batch in batches:
+            grams = [Sets(reader, piece["text"], size).gram for piece in text_pieces(batch)]
+            found, n = np.unique(np.concatenate(grams) if grams else np.zeros(0, np.uint64), return_counts=True)
+            often = n >= max(4, COMMON_SHARE * batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(found[often].view(np.int64), 0)),
+                                              pa.array(np.append(n[often], batch.num_rows))], ["gram", "n"])
+
+    # The number of documents is counted along, under the n-gram 0.
+    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = checkpointed(counts)
+    total = counts.where("gram = 0").agg(F.max("n")).first()[0] or 0
+    found = counts.where((F.col("gram") != 0) & (F.col("n") >= max(8.0, total * COMMON_SHARE))).select("gram").toPandas()
+    return np.sort(found["gram"].to_numpy().astype(np.int64).view(np.uint64))
+
+
 def candidate_edges(docs: DataFrame, size: int, percent: int, bucket_bytes: int = 16 << 20) -> DataFrame:
     """Edges ``a``, ``b`` that connect all sets which agree on a range of n-grams."""
     buckets = bucket_count(docs, bucket_bytes)
+    common = docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, size))  # bounded by COMMON_SHARE
 
     def find(batches):
         reader = WordReader()
@@ -128,7 +172,7 @@ def candidate_edges(docs: DataFrame, size: int, percent: int, bucket_bytes: int
             parts = []
             for piece in text_pieces(batch):
                 sets = Sets(reader, piece["text"], size)
-                keys, text = _ranges(sets, percent)
+                keys, text = _ranges(sets, percent, common.value)
                 edges = np.zeros(len(keys), EDGE)
                 edges["key"], edges["node"] = keys, sets.node[text]
                 parts.append(edges)
