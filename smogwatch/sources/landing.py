@@ -19,7 +19,7 @@ LOCATION_PAYLOAD_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.S
     T.StructField("timezone", T.StringType()), T.StructField("sensors", T.ArrayType(_SENSOR))])))])
 LATEST_PAYLOAD_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
     T.StructField("sensorsId", T.LongType()), T.StructField("sensorId", T.LongType()),
-    T.StructField("value", T.DoubleType()),
+    T.StructField("locationsId", T.LongType()), T.StructField("value", T.DoubleType()),
     T.StructField("datetime", T.StructType([T.StructField("utc", T.StringType()),
                                             T.StructField("local", T.StringType())]))])))])
 
@@ -35,21 +35,33 @@ HISTORY_CSV_SCHEMA = T.StructType([
 
 def read_location_payloads(spark: SparkSession, path: str) -> DataFrame:
     """Station metadata payloads (one JSON document per line), with the file
-    they came from and the load time."""
+    they came from and the time it was written."""
     return (spark.read.schema(LOCATION_PAYLOAD_SCHEMA).json(path)
             .withColumn("source_file", F.input_file_name())
-            .withColumn("fetched_at", F.current_timestamp()))
+            .withColumn("fetched_at", F.col("_metadata.file_modification_time")))
+
 
+def read_latest_payloads(spark: SparkSession, path: str, station_id: int | None = None) -> DataFrame:
+    """Latest-value payloads (one JSON document per line) as polls of stations.
 
-def read_latest_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Latest-value payloads (one JSON document per line). A poll id is derived
-    from the file and line so that re-reading a file gives the same ids."""
+    The station is the one that the payload's values name, or ``station_id`` if
+    they name none. ``polled_at`` is when the file was written, and the poll id
+    follows from file and content, so reading a file again gives the same rows.
+    """
     df = spark.read.schema(LATEST_PAYLOAD_SCHEMA).json(path)
-    return (df.withColumn("source_file", F.input_file_name())
-            .withColumn("poll_id", F.xxhash64(F.input_file_name(), F.to_json(F.col("results"))))
-            .withColumn("polled_at", F.current_timestamp()))
+    named = F.get(F.filter("results.locationsId", lambda i: i.isNotNull()), F.lit(0))
+    return df.select(F.xxhash64("_metadata.file_path", F.to_json("results")).alias("poll_id"),
+                     F.coalesce(named, F.lit(station_id).cast("long")).alias("station_id"),
+                     F.col("_metadata.file_modification_time").alias("polled_at"), "results",
+                     F.col("_metadata.file_path").alias("source_file"))
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly history exports with a header row; extra columns are ignored by name."""
-    return spark.read.schema(HISTORY_CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """Hourly history exports with a header row.
+
+    Columns are found by name, in any order; extra ones are ignored, and those
+    that the file lacks, like values of another type, are NULL.
+    """
+    rows = spark.read.option("header", True).csv(path)
+    return rows.select(*[(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns
+                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in HISTORY_CSV_SCHEMA])

@@ -132,6 +132,21 @@ def test_malformed_reasons(spark):
     assert got == {0: "not_json", 1: "no_time", 2: "no_station", 3: "bad_measure"}
 
 
+def test_only_single_utf8_objects_decode(spark):
+    # Deliberately broken messages, made up for the test: text after the object,
+    # two objects, single quotes, and a byte that is not UTF-8.
+    good = _with()
+    good = good if isinstance(good, bytes) else good.encode()
+    values = [good + b" x", good + b"," + good, good + good, good.replace(b'"', b"'"),
+              good[:-1] + b', "note": "\xff"}', good]
+    df = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(values)], "message_id long, value binary")
+    rows = decode_readings(df, with_reason=True).orderBy("message_id").collect()
+    assert [r["reason"] for r in rows] == ["not_json"] * 5 + [None]
+    assert all(r[c] is None for r in rows[:5] for c in ("station_id", "measured_at", "pm1"))
+    routed = routing.route_raw_messages(df.withColumn("topic", F.lit("raw_data"))).collect()
+    assert {r["route"] for r in routed if r["message_id"] < 5} == {"incomplete"}
+
+
 @pytest.mark.parametrize("text,ok", [("2025-01-01T00:00:00", True), ("2025-01-01T00:00:00.123456", True),
                                      ("2025-01-01T00:00:00.1234567", False), ("2025-01-01T00:00:00Z", False)])
 def test_iso_pattern(spark, text, ok):

@@ -102,3 +102,22 @@ def test_history_csv_reader_keeps_named_columns(spark):
     from smogwatch.sources import landing
     row = landing.read_history_csv(spark, folder).first()
     assert (row["location_id"], row["parameter"], row["value"]) == (7, "pm25", 3.5)
+
+
+def test_history_csv_is_read_by_name(spark, tmp_path):
+    from smogwatch.sources import landing
+    (tmp_path / "a.csv").write_text("value,extra,parameter,datetimeUtc,location_id\n"
+                                    "1.5,x,pm25,2025-01-01T00:00:00Z,7\nbad,x,pm10,2025-01-01T01:00:00Z,7\n")
+    rows = landing.read_history_csv(spark, str(tmp_path)).orderBy("datetimeUtc").collect()
+    assert [(r.location_id, r.parameter, r.value, r.units) for r in rows] == [(7, "pm25", 1.5, None),
+                                                                              (7, "pm10", None, None)]
+
+
+def test_landed_polls_name_their_station_and_repeat(spark, tmp_path):
+    from smogwatch.sources import landing
+    (tmp_path / "polls.json").write_text('{"results": [{"sensorsId": 3, "locationsId": 7, "value": 1.0}]}\n'
+                                         '{"results": [{"sensorsId": 4, "value": 2.0}]}\n')
+    first, again = (sorted(map(tuple, landing.read_latest_payloads(spark, str(tmp_path), 9).drop("results").collect()))
+                    for _ in range(2))
+    assert first == again
+    assert {row[1] for row in first} == {7, 9}
