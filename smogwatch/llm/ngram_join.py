@@ -35,7 +35,7 @@ from smogwatch.session import checkpointed
 EDGE = np.dtype([("key", "<u8"), ("node", "<i8")])
 # Up to this many ranges, a range without n-grams counts as one to agree on.
 # Sets with more ranges always agree on some that have n-grams (the chance of
-# the contrary is below 1e-9 for a pair that only just links).
+# the contrary is below 1e-6 for a pair that only just links).
 EMPTY_RANGES = 16
 # Share of documents from which an n-gram is common, and of a document's n-grams that must be left without those.
 COMMON_SHARE, LEAST_REST = 0.001, 0.3
