@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.operators import (anomalies, audit, daily, features, learners, metrics, monitor,
-                                 payloads, quality, registry, routing)
+                                 payloads, quality, registry, routing, tree_fits)
 from smogwatch.plans import ingest, serving, training
 from smogwatch.session import materialize, new_run_dir, read_table
 from smogwatch.sources import tables
@@ -357,47 +357,48 @@ def backfill_audit_log(spark, tables_dir):
 
 # --- models -------------------------------------------------------------------------------
 
-def retrain_models(spark, tables_dir):
-    """Scheduled retrain: metrics per (station, algorithm); runs, versions,
-    registry and training log are written to the run folder."""
+def retrain_models(spark, tables_dir, workspace=None):
+    """Scheduled retrain: metrics per (station, algorithm). Runs, models, versions,
+    registry and training log are added to the workspace (by default the run folder)."""
     run = _run_dir(spark, "retrain_models")
-    metrics_df, _, _ = training.retrain(_t(spark, tables_dir, "readings"),
-                                        _t(spark, tables_dir, "training_log"), run)
-    return metrics_df
+    return training.retrain(_t(spark, tables_dir, "readings"), _t(spark, tables_dir, "training_log"), run, workspace)
 
 
-def backfill_models(spark, tables_dir):
+def backfill_models(spark, tables_dir, workspace=None):
     """Date-range training under the backfill model names, which are never served."""
     run = _run_dir(spark, "backfill_models")
-    return training.backfill(_t(spark, tables_dir, "readings"), BACKFILL_START, BACKFILL_END, run)
+    return training.backfill(_t(spark, tables_dir, "readings"), BACKFILL_START, BACKFILL_END, run, workspace)
 
 
-def horizon_forecast(spark, tables_dir):
+def horizon_forecast(spark, tables_dir, workspace=None):
     """Six-step pm25 forecasters per station, staged Production or Archived."""
     run = _run_dir(spark, "horizon_forecast")
-    return training.horizon(_t(spark, tables_dir, "history_export"), run)
+    return training.horizon(_t(spark, tables_dir, "history_export"), run, workspace)
 
 
-def _production(spark, tables_dir, run):
-    readings = _t(spark, tables_dir, "readings")
-    _, decided, models = training.retrain(readings, _t(spark, tables_dir, "training_log"), run)
-    return readings, training.production_models(decided, models)
+def _production(spark, tables_dir, workspace):
+    """The workspace's production models; trained first if it has none."""
+    models = training.production_models(spark, workspace)
+    if models is None:
+        retrain_models(spark, tables_dir, workspace)
+        models = training.production_models(spark, workspace)
+    return models
 
 
-def predict_and_reconcile(spark, tables_dir):
-    """Replay predictions of the production models over history, appended to a
-    predictions table."""
+def predict_and_reconcile(spark, tables_dir, workspace=None):
+    """Replay predictions of the workspace's production models over history,
+    appended to a predictions table."""
     run = _run_dir(spark, "predict_and_reconcile")
-    readings, production = _production(spark, tables_dir, run)
-    tables.append_rows(serving.predict_and_reconcile(readings, production), f"{run}/predictions")
+    production = _production(spark, tables_dir, workspace or run)
+    predictions = serving.predict_and_reconcile(_t(spark, tables_dir, "readings"), production)
+    tables.append_rows(predictions, f"{run}/predictions")
     return spark.read.parquet(f"{run}/predictions")
 
 
-def station_nowcast(spark, tables_dir):
+def station_nowcast(spark, tables_dir, workspace=None):
     """Current next-step forecast per station from its production model."""
-    run = _run_dir(spark, "station_nowcast")
-    readings, production = _production(spark, tables_dir, run)
-    return serving.station_nowcast(readings, production)
+    production = _production(spark, tables_dir, workspace or _run_dir(spark, "station_nowcast"))
+    return serving.station_nowcast(_t(spark, tables_dir, "readings"), production)
 
 
 def fit_linear_forecaster(spark, tables_dir):
@@ -410,22 +411,22 @@ def fit_linear_forecaster(spark, tables_dir):
     return models.select("station_id", "target", term.alias("term"), F.col("value").alias("coefficient"))
 
 
-def _tree_diagnostics(spark, tables_dir, algorithm, count_col):
+def _tree_diagnostics(spark, tables_dir, algorithm, count, count_col):
     run = _run_dir(spark, f"fit_{algorithm}")
+    targets = features.NEXT_STEP_TARGETS
     samples = materialize(features.next_step_samples(_t(spark, tables_dir, "readings")), f"{run}/samples")
-    fitted = materialize(learners.fit_trees(samples, training.FEATURES, features.NEXT_STEP_TARGETS,
-                                            algorithm, work_dir=f"{run}/distributed_fits"), f"{run}/fits")
-    fitted.filter("is_model").drop("is_model").write.mode("overwrite").parquet(f"{run}/models")
-    return fitted.filter(~F.col("is_model")).select(
-        "station_id", "target", F.col("n_estimators").alias(count_col), "n_train", "train_rmse",
-        "test_rmse", "baseline_rmse")
+    models = materialize(tree_fits.fit_trees(samples, training.FEATURES, targets, algorithm, count,
+                                             work_dir=f"{run}/fits"), f"{run}/models")
+    return training.fit_diagnostics(samples, models, targets).select(
+        "station_id", "target", F.lit(count).alias(count_col), "n_train", "train_rmse", "test_rmse",
+        "baseline_rmse")
 
 
 def fit_forest_forecaster(spark, tables_dir):
     """Per station and target, a 100-tree forest with fit diagnostics; models saved."""
-    return _tree_diagnostics(spark, tables_dir, "random_forest", "n_trees")
+    return _tree_diagnostics(spark, tables_dir, "random_forest", tree_fits.FOREST_TREES, "n_trees")
 
 
 def fit_boosted_forecaster(spark, tables_dir):
     """Per station and target, 100-stage boosted trees with fit diagnostics; models saved."""
-    return _tree_diagnostics(spark, tables_dir, "gradient_boosting", "n_stages")
+    return _tree_diagnostics(spark, tables_dir, "gradient_boosting", tree_fits.BOOST_STAGES, "n_stages")

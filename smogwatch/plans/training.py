@@ -1,20 +1,23 @@
 """Training pipelines: scheduled retrain, date-range backfill and six-hour horizon.
 
 Each pipeline builds its samples once (written to the run folder, which also
-cuts the lineage), fits the three candidate algorithms per station, scores
-the test split with the common scorer, and records runs, registered
-versions, promotions and audit rows as tables. Only metrics and small
-registry tables are ever collected; models stay in a Parquet table.
+cuts the lineage), fits the three candidate algorithms per station and scores
+the test split with the common scorer. What outlives a run goes to the
+workspace: logged runs, their models, registered versions with the one in
+production, and audit rows. A later training in the same workspace registers
+the next versions and is promoted only where it has a lower error.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from smogwatch.operators import audit, features, learners, quality, registry
+from smogwatch.operators import audit, features, learners, quality, registry, tree_fits
 from smogwatch.schemas import LOOKBACK, lag_feature_names
 from smogwatch.session import materialize
 from smogwatch.sources import tables
@@ -22,6 +25,9 @@ from smogwatch.sources import tables
 ALGORITHMS = ("linear", "random_forest", "gradient_boosting")
 FEATURES = tuple(lag_feature_names())
 
+STORED_MODEL = T.StructType([*learners.MODEL_SCHEMA.fields, T.StructField("run_id", T.StringType()),
+                             T.StructField("training", T.StringType())])
+
 EXPERIMENTS = {
     "next_hour": {"prefix": "pm_next_hour_", "targets": features.NEXT_STEP_TARGETS},
     "backfill": {"prefix": "pm_backfill_", "targets": features.NEXT_STEP_TARGETS},
@@ -30,51 +36,59 @@ EXPERIMENTS = {
 
 
 def fit_candidates(samples: DataFrame, targets: Sequence[str], run_dir: str,
-                   algorithms: Sequence[str] = ALGORITHMS, n_estimators: int | None = None):
-    """Fit every algorithm per station; returns (models, diagnostics) tables."""
-    train = samples.filter(~F.col("is_test"))
-    parts = []
-    diags = []
-    if "linear" in algorithms:
-        parts.append(learners.fit_linear(train, FEATURES, targets))
-    for algo in algorithms:
-        if algo == "linear":
-            continue
-        fitted = materialize(learners.fit_trees(samples, FEATURES, targets, algo, n_estimators,
-                                                work_dir=f"{run_dir}/distributed_fits"),
-                             f"{run_dir}/fits/algorithm={algo}")
-        parts.append(fitted.filter("is_model").select(*learners.MODEL_SCHEMA.fieldNames()))
-        diags.append(fitted.filter(~F.col("is_model")).withColumn("algorithm", F.lit(algo)))
-    models = parts[0]
-    for p in parts[1:]:
-        models = models.unionByName(p)
-    models = materialize(models, f"{run_dir}/models", partition_by=["algorithm"])
-    diag = None
-    for d in diags:
-        diag = d if diag is None else diag.unionByName(d)
-    return models, diag
+                   algorithms: Sequence[str] = ALGORITHMS, n_estimators: int | None = None) -> DataFrame:
+    """Model rows of every algorithm per station."""
+    models = None
+    for algorithm in algorithms:
+        if algorithm == "linear":
+            fitted = learners.fit_linear(samples.filter(~F.col("is_test")), FEATURES, targets)
+        else:
+            fitted = tree_fits.fit_trees(samples, FEATURES, targets, algorithm, n_estimators,
+                                         work_dir=f"{run_dir}/fits/{algorithm}")
+        models = fitted if models is None else models.unionByName(fitted)
+    return materialize(models, f"{run_dir}/models", partition_by=["algorithm"])
+
+
+def score_with_truth(samples: DataFrame, models: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Predictions of samples beside their true values (``_y_<target>``) and ``is_test``."""
+    truth = [f"_y_{t}" for t in targets]
+    inputs = samples.select("station_id", "measured_at", "is_test", *FEATURES,
+                            *[F.col(t).alias(y) for t, y in zip(targets, truth)])
+    return learners.score(inputs, models, FEATURES, targets, ["station_id", "measured_at", "is_test", *truth])
 
 
 def evaluate(samples: DataFrame, models: DataFrame, targets: Sequence[str]) -> DataFrame:
     """n_train, n_test, pooled test RMSE and MAE, and is_best per (station, algorithm)."""
-    test = samples.filter(F.col("is_test"))
-    preds = learners.score(test, models, FEATURES, targets, ["station_id", "measured_at", "_sid"])
-    truth = test.select("station_id", "measured_at", "_sid",
-                        *[F.col(t).alias(f"_y_{t}") for t in targets])
-    joined = preds.join(truth, ["station_id", "measured_at", "_sid"])
-    m = regression_metrics(joined, ["station_id", "algorithm"], [(t, f"_y_{t}") for t in targets]) \
+    scored = score_with_truth(samples.filter("is_test"), models, targets)
+    m = regression_metrics(scored, ["station_id", "algorithm"], [(t, f"_y_{t}") for t in targets]) \
         .withColumnRenamed("n_rows", "n_test")
     n_train = samples.groupBy("station_id").agg(F.count_if(~F.col("is_test")).alias("n_train"))
     algos = models.select("station_id", "algorithm").distinct()
     out = (algos.join(n_train, "station_id").join(m, ["station_id", "algorithm"], "left")
            .withColumn("n_test", F.coalesce("n_test", F.lit(0)).cast("long")))
     w = Window.partitionBy("station_id")
-    best = F.min(F.struct(F.col("rmse").isNull(), "rmse", registry.algorithm_rank())).over(w)
     mine = F.struct(F.col("rmse").isNull(), "rmse", registry.algorithm_rank())
-    return out.withColumn("is_best", mine == best).select(
+    return out.withColumn("is_best", mine == F.min(mine).over(w)).select(
         "station_id", "algorithm", "n_train", "n_test", "rmse", "mae", "is_best")
 
 
+def fit_diagnostics(samples: DataFrame, models: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Per (station, target): sample counts, RMSE on both splits, and the training
+    RMSE of always predicting the training mean."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("p"), F.col(f"_y_{t}").alias("y")) for t in targets]))
+    rows = score_with_truth(samples, models, targets).select("station_id", "is_test", pairs.alias("_"))
+    error = (F.col("_.p") - F.col("_.y")) ** 2
+
+    def rmse(split):
+        return F.round(F.sqrt(F.avg(F.when(split, error))), 9)
+
+    train = ~F.col("is_test")
+    return rows.groupBy("station_id", F.col("_.target").alias("target")).agg(
+        F.count_if(train).alias("n_train"), rmse(train).alias("train_rmse"), rmse(~train).alias("test_rmse"),
+        F.round(F.stddev_pop(F.when(train, F.col("_.y"))), 9).alias("baseline_rmse"))
+
+
 def regression_metrics(scored: DataFrame, keys: Sequence[str],
                        pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """RMSE and MAE pooled over every (prediction, truth) pair of columns:
@@ -88,101 +102,106 @@ def regression_metrics(scored: DataFrame, keys: Sequence[str],
                       (F.col("_ab") / F.col("_n")).alias("mae"))
 
 
-def record_runs(metrics: DataFrame, experiment: str, run_dir: str, workspace: str,
-                params: dict[str, str]) -> DataFrame:
-    """Log every candidate as a run (params, metrics, model location) and
-    register each station's best as the next version of its model name."""
-    prefix = EXPERIMENTS[experiment]["prefix"]
-    model_name = F.concat(F.lit(prefix), F.col("station_id").cast("string"))
-    run_id = F.md5(F.concat_ws("/", F.lit(run_dir), F.col("station_id").cast("string"), F.col("algorithm")))
-    training_id = F.xxhash64(F.lit(run_dir), F.col("station_id"))
+def record_runs(metrics: DataFrame, models: DataFrame, experiment: str, workspace: str,
+                params: dict[str, str]) -> None:
+    """Log every candidate as a run (parameters, metrics) and store its model under its run id."""
+    training = uuid.uuid4().hex
+    run_id = F.concat_ws("-", F.lit(training), "station_id", "algorithm")
     pmap = F.create_map(*[x for k, v in params.items() for x in (F.lit(k), F.lit(v))],
                         F.lit("model"), F.col("algorithm"),
                         F.lit("train_rows"), F.col("n_train").cast("string"),
-                        F.lit("artifact"), F.concat(F.lit(f"{run_dir}/models/algorithm="), F.col("algorithm")))
+                        F.lit("artifact"), F.lit(f"{workspace}/models/training={training}"))
     runs = metrics.select(
-        run_id.alias("run_id"), F.lit(experiment).alias("experiment"), model_name.alias("model_name"),
-        training_id.alias("training_id"), "algorithm", F.current_timestamp().alias("started_at"),
+        run_id.alias("run_id"), F.lit(experiment).alias("experiment"),
+        F.concat(F.lit(EXPERIMENTS[experiment]["prefix"]), "station_id").alias("model_name"),
+        F.xxhash64(F.lit(training), "station_id").alias("training_id"), "algorithm",
+        F.current_timestamp().alias("started_at"),
         F.when(F.col("rmse").isNotNull(), F.lit("FINISHED")).otherwise(F.lit("FAILED")).alias("status"),
         "rmse", "mae", pmap.alias("params"), "station_id")
+    models.withColumn("run_id", run_id).write.mode("overwrite").parquet(f"{workspace}/models/training={training}")
     tables.append_rows(runs, f"{workspace}/runs")
-    return runs.sparkSession.read.parquet(f"{workspace}/runs")
 
 
-def register_and_promote(all_runs: DataFrame, workspace: str, experiment: str,
-                         sync_served: bool) -> DataFrame:
-    """Versions, promotion decisions and (for served models) the registry table."""
-    runs = all_runs.filter(F.col("experiment") == experiment)
-    versions = registry.register_model_versions(registry.select_best_runs(runs))
+def register_and_promote(spark: SparkSession, workspace: str, experiment: str, sync_served: bool) -> DataFrame:
+    """Number the winners of all trainings so far, decide which is in production,
+    and (for served models) bring the registry table up to date."""
+    runs = spark.read.parquet(f"{workspace}/runs")
+    versions = registry.register_model_versions(
+        registry.select_best_runs(runs.filter(F.col("experiment") == experiment)))
     promotion = registry.promote_alias(versions)
     decided = (versions.join(promotion.drop("rmse"), ["model_name", "model_version"])
-               .join(all_runs.select("run_id", "station_id"), "run_id"))
-    decided = materialize(decided, f"{workspace}/versions/{experiment}")
+               .join(runs.select("run_id", "station_id"), "run_id"))
+    decided = tables.upsert_by_key(decided, f"{workspace}/versions/{experiment}", ["model_name", "model_version"])
     if sync_served:
         rows = registry.registry_rows(versions, promotion, experiment)
         tables.upsert_by_key(rows, f"{workspace}/model_registry", ["run_id"])
     return decided
 
 
-def production_models(decided: DataFrame, models: DataFrame) -> DataFrame:
-    """Model rows of each station's production version, tagged with the version."""
-    prod = decided.filter("is_production").select(
-        "station_id", "algorithm", F.col("model_version").cast("string").alias("model_version"))
-    return models.join(prod, ["station_id", "algorithm"])
-
-
-def _with_sample_id(samples: DataFrame) -> DataFrame:
-    key = "id" if "id" in samples.columns else "measured_at"
-    return samples.withColumn("_sid", F.xxhash64(F.col("station_id"), F.col(key)))
+def production_models(spark: SparkSession, workspace: str, experiment: str = "next_hour") -> DataFrame | None:
+    """Model rows of each station's production version, tagged with the version;
+    None if the workspace has no versions yet."""
+    versions = tables.read_snapshot(spark, f"{workspace}/versions/{experiment}")
+    if versions is None:
+        return None
+    production = versions.filter("is_production").select(
+        F.substring_index("run_id", "-", 1).alias("training"), "run_id",
+        F.col("model_version").cast("string").alias("model_version"))
+    # The training is the folder a model lies in: other trainings are not read.
+    models = spark.read.option("basePath", f"{workspace}/models").schema(STORED_MODEL).parquet(f"{workspace}/models")
+    return models.join(production, ["training", "run_id"]).drop("training", "run_id")
+
+
+def _train(samples: DataFrame, experiment: str, run_dir: str, workspace: str, n_estimators: int | None,
+           params: dict[str, str], sync_served: bool = False) -> DataFrame:
+    """Fit, evaluate, log and register the candidates; returns their metrics."""
+    targets = EXPERIMENTS[experiment]["targets"]
+    samples = materialize(samples, f"{run_dir}/samples")
+    models = fit_candidates(samples, targets, run_dir, n_estimators=n_estimators)
+    metrics = materialize(evaluate(samples, models, targets), f"{run_dir}/metrics")
+    record_runs(metrics, models, experiment, workspace, {"lookback": str(LOOKBACK), **params})
+    register_and_promote(samples.sparkSession, workspace, experiment, sync_served)
+    return metrics
 
 
-def retrain(readings: DataFrame, training_log: DataFrame, run_dir: str,
-            n_estimators: int | None = None):
-    """Scheduled retrain of stations whose decision is 'train'.
+def retrain(readings: DataFrame, training_log: DataFrame, run_dir: str, workspace: str | None = None,
+            n_estimators: int | None = None) -> DataFrame:
+    """Scheduled retrain of stations whose decision is 'train'; returns the metrics.
 
-    Returns (metrics, decided versions, models).
+    Trainings logged in the workspace count as well as those of ``training_log``.
     """
+    workspace, spark = workspace or run_dir, readings.sparkSession
+    own_log = f"{workspace}/training_log"
+    if tables.path_exists(spark, own_log):
+        training_log = training_log.select("station_id", "trained_at").unionByName(
+            spark.read.parquet(own_log).select("station_id", "trained_at"))
     decisions = materialize(quality.retrain_readiness(readings, training_log), f"{run_dir}/decisions")
     trained = decisions.filter(F.col("decision") == "train").select("station_id")
     selected = readings.join(trained, "station_id", "left_semi")
-    samples = materialize(_with_sample_id(features.next_step_samples(selected)), f"{run_dir}/samples")
-    targets = features.NEXT_STEP_TARGETS
-    models, _ = fit_candidates(samples, targets, run_dir, n_estimators=n_estimators)
-    metrics = materialize(evaluate(samples, models, targets), f"{run_dir}/metrics")
-    params = {"lookback": str(LOOKBACK), "targets": "pm25_t+1,pm10_t+1", "data_source": "table"}
-    runs = record_runs(metrics, "next_hour", run_dir, run_dir, params)
-    decided = register_and_promote(runs, run_dir, "next_hour", sync_served=True)
-    tables.append_rows(audit.training_rows(readings, decisions), f"{run_dir}/training_log")
-    return metrics, decided, models
+    metrics = _train(features.next_step_samples(selected), "next_hour", run_dir, workspace, n_estimators,
+                     {"targets": "pm25_t+1,pm10_t+1", "data_source": "table"}, sync_served=True)
+    fitted = decisions.join(metrics, "station_id", "left_semi")
+    tables.append_rows(audit.training_rows(readings, fitted), own_log)
+    return metrics
 
 
-def backfill(readings: DataFrame, start_date: str, end_date: str, run_dir: str,
-             n_estimators: int | None = None):
+def backfill(readings: DataFrame, start_date: str, end_date: str, run_dir: str, workspace: str | None = None,
+             n_estimators: int | None = None) -> DataFrame:
     """Train on a date range only, under the backfill model names (never served)."""
+    workspace = workspace or run_dir
     avail = materialize(quality.range_availability(readings, start_date, end_date), f"{run_dir}/availability")
     quality.require_rows_in_range(avail)
     stations = audit.backfill_stations(readings, start_date, end_date).select("station_id")
     in_range = readings.filter(quality.in_range(start_date, end_date)).join(stations, "station_id", "left_semi")
-    samples = materialize(_with_sample_id(features.next_step_samples(in_range)), f"{run_dir}/samples")
-    targets = features.NEXT_STEP_TARGETS
-    models, _ = fit_candidates(samples, targets, run_dir, n_estimators=n_estimators)
-    metrics = materialize(evaluate(samples, models, targets), f"{run_dir}/metrics")
-    params = {"lookback": str(LOOKBACK), "targets": "pm25_t+1,pm10_t+1", "data_source": "table",
-              "start_date": start_date, "end_date": end_date}
-    runs = record_runs(metrics, "backfill", run_dir, run_dir, params)
-    register_and_promote(runs, run_dir, "backfill", sync_served=False)
-    tables.append_rows(audit.backfill_rows(readings, start_date, end_date), f"{run_dir}/backfill_log")
+    metrics = _train(features.next_step_samples(in_range), "backfill", run_dir, workspace, n_estimators,
+                     {"targets": "pm25_t+1,pm10_t+1", "data_source": "table",
+                      "start_date": start_date, "end_date": end_date})
+    tables.append_rows(audit.backfill_rows(readings, start_date, end_date), f"{workspace}/backfill_log")
     return metrics
 
 
-def horizon(history_export: DataFrame, run_dir: str, n_estimators: int | None = None):
+def horizon(history_export: DataFrame, run_dir: str, workspace: str | None = None,
+            n_estimators: int | None = None) -> DataFrame:
     """Six-step pm25 forecasters from the hourly history, staged Production/Archived."""
-    samples = materialize(_with_sample_id(features.horizon_samples(history_export)), f"{run_dir}/samples")
-    targets = features.HORIZON_TARGETS
-    models, _ = fit_candidates(samples, targets, run_dir, n_estimators=n_estimators)
-    metrics = materialize(evaluate(samples, models, targets), f"{run_dir}/metrics")
-    metrics = metrics.filter(F.col("n_train") > 0)
-    params = {"lookback": str(LOOKBACK), "horizon": "6", "n_estimators": str(n_estimators or 100)}
-    runs = record_runs(metrics, "horizon_6h", run_dir, run_dir, params)
-    register_and_promote(runs, run_dir, "horizon_6h", sync_served=False)
-    return metrics
+    return _train(features.horizon_samples(history_export), "horizon_6h", run_dir, workspace or run_dir,
+                  n_estimators, {"horizon": "6", "n_estimators": str(n_estimators or tree_fits.FOREST_TREES)})
