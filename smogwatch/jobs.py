@@ -230,6 +230,16 @@ def unresolved_payload_entries(spark, tables_dir):
                                                _t(spark, tables_dir, "location_payloads"))
 
 
+def hourly_station_aqi(spark, tables_dir):
+    """Hourly means and AQI per station, as dashboards plot them."""
+    return daily.hourly_station_aqi(_t(spark, tables_dir, "readings"))
+
+
+def sensor_uptime(spark, tables_dir):
+    """Per station, parameter and day, the share of expected ten-minute values received."""
+    return daily.sensor_uptime(_t(spark, tables_dir, "parameter_readings"))
+
+
 # --- jobs with write steps ------------------------------------------------------------
 
 def _run_dir(spark, job):

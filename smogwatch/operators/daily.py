@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.functions.aqi import banded_aqi, banded_category
@@ -88,3 +88,42 @@ def history_pivot(history_export: DataFrame,
     long = history_long(history_export, mapping)
     aggs = [F.avg(F.when(F.col("_col") == m, F.col("value"))).alias(m) for m in MEASURES]
     return long.groupBy("station_id", "measured_at").agg(*aggs)
+
+
+HOUR_MICROS = 3_600_000_000
+SLOT_MICROS = 600_000_000
+SLOTS_PER_DAY = 144
+
+
+def hourly_station_aqi(readings: DataFrame) -> DataFrame:
+    """Hourly means, banded AQI and category per station; NULL and NaN values are ignored."""
+    micros = F.unix_micros("measured_at")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
+    value = {m: F.when(~F.isnan(m), F.col(m)) for m in MEASURES}
+    rounded = {m: rounded_mean_from_units(exact_sum_units(value[m]), F.count(value[m])) for m in ("pm25", "pm10")}
+    means = readings.groupBy("station_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        *[F.avg(value[m]).alias(name) for m, name in DAILY_COLUMNS.items()],
+        banded_aqi(rounded["pm25"], rounded["pm10"]).alias("aqi"))
+    return means.withColumn("aqi_category", banded_category(F.col("aqi")))
+
+
+def sensor_uptime(parameter_readings: DataFrame) -> DataFrame:
+    """Share of a day's ten-minute slots with a value, per station and parameter.
+
+    Days run from the parameter's first row to the station's last one, silent days included.
+    """
+    slot = F.floor(F.pmod(F.unix_micros("measured_at"), F.lit(24 * HOUR_MICROS)) / F.lit(SLOT_MICROS))
+    has_value = F.col("value").isNotNull() & ~F.isnan("value")
+    keys = ["station_id", "parameter", "day"]
+    days = (parameter_readings.where(F.col("measured_at").isNotNull())
+            .groupBy("station_id", "parameter", utc_date(F.col("measured_at")).alias("day"), slot.alias("_slot"))
+            .agg(F.max(has_value.cast("long")).alias("n"))
+            .groupBy(*keys).agg(F.sum("n").alias("n_received")))
+    spans = days.groupBy("station_id", "parameter").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    last = F.max("_last").over(Window.partitionBy("station_id"))
+    silent = spans.withColumn("_last", last).select(
+        "station_id", "parameter", F.explode(F.sequence("_first", "_last")).alias("day"),
+        F.lit(0).cast("long").alias("n_received"))
+    return (days.unionByName(silent).groupBy(*keys).agg(F.sum("n_received").alias("n_received"))
+            .withColumn("uptime", F.col("n_received") / F.lit(SLOTS_PER_DAY)))
