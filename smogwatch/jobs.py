@@ -392,7 +392,8 @@ def _production(spark, tables_dir, workspace):
     if models is None:
         retrain_models(spark, tables_dir, workspace)
         models = training.production_models(spark, workspace)
-    return models
+    # Scoring reads the models several times: pick them out of the workspace once.
+    return materialize(models, f"{_run_dir(spark, 'production_models')}/models")
 
 
 def predict_and_reconcile(spark, tables_dir, workspace=None):
