@@ -10,7 +10,7 @@ from smogwatch.functions.aqi import (PM10_BANDS, PM25_BANDS, banded_aqi, banded_
 from smogwatch.functions.numeric import (exact_sum_units, round_half_away,
                                          rounded_mean_from_units)
 from smogwatch.functions.timeparse import seconds_between
-from smogwatch.operators.series import newest_rows, sequence_rows
+from smogwatch.operators.series import newest_rows, sequence_rows, with_lags
 from smogwatch.schemas import MEASURES, STAT_SUFFIX
 
 BLOCK_ROWS = 60
@@ -100,15 +100,13 @@ def last_n_readings(readings: DataFrame, n: int = 6) -> DataFrame:
 def series_positions(readings: DataFrame) -> DataFrame:
     """Position of each reading in its station's series and the gap to the previous one.
 
-    The previous row is found by an equi-join on (station_id, seq - 1),
-    whose keys are spread evenly even inside a hot station.
+    The previous row is found inside chunks of consecutive positions, so a hot
+    station is spread over many tasks.
     """
     numbered = sequence_rows(readings.select("id", "station_id", "measured_at"),
                              ["station_id"], list(READING_ORDER))
-    prev = numbered.select("station_id", (F.col("seq") + 1).alias("seq"),
-                           F.col("measured_at").alias("_prev_at"))
-    joined = numbered.join(prev, on=["station_id", "seq"], how="left")
-    return joined.select("id", "station_id", "measured_at", "seq",
+    lagged = with_lags(numbered, ["station_id"], ["measured_at"], 1, name=lambda c, k: "_prev_at")
+    return lagged.select("id", "station_id", "measured_at", "seq",
                          seconds_between(F.col("measured_at"), F.col("_prev_at"))
                          .alias("gap_seconds"))
 

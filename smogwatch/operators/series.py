@@ -27,28 +27,35 @@ DEFAULT_BUCKET_SECONDS = 3600
 # Rows per bucket aimed at when the width is sized from the data.
 ROWS_PER_BUCKET = 1_000_000
 _MAX_BUCKET_SECONDS = 366 * 86400
+# Spans, in seconds, whose rows are counted to find the width.
+BUCKET_UNITS = (3600, 60, 1, 1e-3, 1e-6)
 
 
 def auto_bucket_seconds(df: DataFrame, keys: Sequence[str], time_col: str,
-                        rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Bucket width that gives about ``rows_per_bucket`` rows per bucket in
-    the densest series (rows per second of its time span).
+                        rows_per_bucket: int = ROWS_PER_BUCKET) -> float:
+    """The widest bucket that no series fills with more than ``rows_per_bucket`` rows.
 
-    One small aggregate job; the result is a single number, so every series
-    uses the same width and no per-series table has to be joined back.
+    The width is a whole number of hours, sized from the busiest hour of any series,
+    so a stray reading far from the rest changes nothing. If that hour alone holds too
+    many rows, minutes, seconds and so on are counted instead. Only rows of one series
+    that share a microsecond cannot be parted.
     """
-    micros = F.unix_micros(F.col(time_col))
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                    ((F.max(micros) - F.min(micros)) / F.lit(1e6) + F.lit(1.0)).alias("_span"))
-    width = per_key.agg(F.min(F.col("_span") * F.lit(float(rows_per_bucket)) / F.col("_n"))).first()[0]
-    if width is None:
-        return DEFAULT_BUCKET_SECONDS
-    return int(max(1, min(width, _MAX_BUCKET_SECONDS)))
+    times = df.where(F.col(time_col).isNotNull())
+    for unit in BUCKET_UNITS:
+        counts = times.groupBy(*keys, time_bucket(F.col(time_col), unit).alias("_unit")).count()
+        busiest = counts.agg(F.max("count")).first()[0]
+        if busiest is None:
+            return DEFAULT_BUCKET_SECONDS
+        if busiest <= rows_per_bucket:
+            return min(unit * (rows_per_bucket // busiest), _MAX_BUCKET_SECONDS)
+    return BUCKET_UNITS[-1]
+
+
 # Rows per chunk when windows run over positions.
 DEFAULT_CHUNK_ROWS = 4096
 
 
-def time_bucket(ts: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+def time_bucket(ts: Column, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> Column:
     """Index of the ``bucket_seconds`` wide time bucket holding ``ts``."""
     return F.floor(F.unix_micros(ts) / F.lit(float(bucket_seconds) * 1e6)).cast("long")
 
@@ -56,7 +63,7 @@ def time_bucket(ts: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Col
 def sequence_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   time_col: str = "measured_at", seq_col: str = "seq",
                   total_col: str | None = None,
-                  bucket_seconds: int | None = None) -> DataFrame:
+                  bucket_seconds: float | None = None) -> DataFrame:
     """Add ``seq`` = 1..n per series in ``order``.
 
     ``order`` must start with ``time_col`` (ascending) so that time buckets
@@ -124,7 +131,7 @@ def with_lags(df: DataFrame, keys: Sequence[str], columns: Sequence[str], lookba
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                        time_col: str, value_col: str, out_col: str,
-                       bucket_seconds: int | None = None) -> DataFrame:
+                       bucket_seconds: float | None = None) -> DataFrame:
     """Add the greatest ``value_col`` among strictly earlier rows (by ``order``).
 
     ``order`` must start with ``time_col`` ascending. Inside a time bucket a

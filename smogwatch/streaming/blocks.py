@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,17 +64,11 @@ def _close_blocks(block_rows: int):
         new = pd.concat([b[cols] for b in batches], ignore_index=True).sort_values("id")
         rows = new if buffered is None or buffered.empty else pd.concat([buffered, new], ignore_index=True)
         rows = rows.reset_index(drop=True)
-        out = []
-        while len(rows) >= block_rows:
-            block = rows.iloc[:block_rows].copy()
-            block.insert(0, "block_no", next_block)
-            block.insert(0, "station_id", station)
-            out.append(block)
-            rows = rows.iloc[block_rows:].reset_index(drop=True)
-            next_block += 1
-        state.update(_state_from_rows(next_block, rows))
-        if out:
-            yield pd.concat(out, ignore_index=True)[BLOCK_ROW_SCHEMA.fieldNames()]
+        block_no = next_block + np.arange(len(rows)) // block_rows
+        closed = len(rows) - len(rows) % block_rows
+        state.update(_state_from_rows(next_block + closed // block_rows, rows.iloc[closed:]))
+        if closed:
+            yield rows.assign(station_id=station, block_no=block_no).iloc[:closed][BLOCK_ROW_SCHEMA.fieldNames()]
 
     return step
 

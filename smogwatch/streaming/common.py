@@ -17,10 +17,13 @@ from pyspark.sql import types as T
 
 
 def read_landing(spark: SparkSession, folder: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of a landing folder, ``files_per_batch`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the Parquet files of a landing folder, ``files_per_batch`` per micro-batch
+    (None: all that have arrived)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def batch_folder(table: str, batch_id: int) -> str:

@@ -13,6 +13,7 @@ emit each reconciled prediction exactly once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from smogwatch.functions.timeparse import utc_date
 from smogwatch.operators import monitor
 from smogwatch.plans.serving import PREDICTION_COLUMNS, score_windows
 from smogwatch.schemas import LOOKBACK, MEASURES, lag_feature_names
+from smogwatch.sources.tables import path_exists
 from smogwatch.streaming.common import batch_folder, run_available
 
 FEATURES = lag_feature_names()
@@ -43,67 +45,68 @@ STATE_SCHEMA = T.StructType(
        T.StructField("pending_times", T.ArrayType(T.LongType()))])
 
 
-def _nan(v):
-    return float("nan") if v is None else float(v)
-
-
-def _windows_and_matches(lookback: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        station = int(key[0])
-        if state.exists:
-            ids, times, *rest = state.get
-            measures = rest[:len(MEASURES)]
-            pend_ids, pend_times = list(rest[len(MEASURES)]), list(rest[len(MEASURES) + 1])
-            recent = [(int(i), int(t), [_nan(m[k]) for m in measures]) for k, (i, t) in enumerate(zip(ids, times))]
-        else:
-            recent, pend_ids, pend_times = [], [], []
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("id")
-        tvals = rows["measured_at"].astype("datetime64[ns]").astype("int64").to_numpy()
-        mvals = rows[list(MEASURES)].to_numpy(dtype=float)
-        out = []
-        for rid, t, vals in zip(rows["id"].to_numpy(), tvals, mvals):
-            pm1, pm10, pm25 = vals[0], vals[1], vals[2]
-            if not (np.isnan(pm25) or np.isnan(pm10)) and pend_ids:
-                keep_ids, keep_times = [], []
-                for pid, pt in zip(pend_ids, pend_times):
-                    if pt < t:
-                        out.append({"kind": "match", "station_id": station, "input_id": pid,
-                                    "inputs_until": pt, "actual_id": int(rid), "measured_at": int(t),
-                                    "pm25_actual": pm25, "pm10_actual": pm10})
-                    else:
-                        keep_ids.append(pid)
-                        keep_times.append(pt)
-                pend_ids, pend_times = keep_ids, keep_times
-            if not (np.isnan(pm1) or np.isnan(pm10) or np.isnan(pm25)):
-                window = recent + [(int(rid), int(t), [float(v) for v in vals])]
-                if len(window) >= lookback:
-                    window = window[-lookback:]
-                    row = {"kind": "window", "station_id": station, "input_id": int(rid), "inputs_until": int(t)}
-                    for k in range(lookback, 0, -1):
-                        for m, v in zip(MEASURES, window[lookback - k][2]):
-                            row[f"{m}_t_minus_{k}"] = v
-                    out.append(row)
-                    pend_ids.append(int(rid))
-                    pend_times.append(int(t))
-                recent = window[-(lookback - 1):]
-        state.update(([r[0] for r in recent], [r[1] for r in recent],
-                      *[[None if np.isnan(r[2][j]) else float(r[2][j]) for r in recent] for j in range(len(MEASURES))],
-                      pend_ids, pend_times))
-        if out:
-            df = pd.DataFrame(out).reindex(columns=EVENT_SCHEMA.fieldNames())
-            # Times travel as exact integer nanoseconds (a float column would
-            # round them).
-            for c in ("inputs_until", "measured_at"):
-                df[c] = pd.to_datetime(pd.Series([r.get(c) for r in out], dtype="Int64"), unit="ns")
-            for c in ("input_id", "actual_id"):
-                df[c] = pd.Series([r.get(c) for r in out], dtype="Int64")
-            yield df
-
-    return step
-
-
-def stream_predict_reconcile(readings: DataFrame, workspace: str, production_fn,
-                             lookback: int = LOOKBACK) -> None:
+def _windows_and_matches(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One station's step: new windows, and earlier ones whose actual has arrived."""
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("id", ignore_index=True)
+    ids, values = rows["id"].to_numpy(), rows[list(MEASURES)].to_numpy(dtype=float)
+    times = rows["measured_at"].astype("datetime64[ns]").astype("int64").to_numpy()
+    has_actual = rows[["pm25", "pm10"]].notna().all(axis=1).to_numpy()
+    complete = has_actual & rows["pm1"].notna().to_numpy()
+
+    recent_ids, recent_times, waiting = [], [], []
+    recent = np.empty((0, len(MEASURES)))
+    if state.exists:
+        recent_ids, recent_times, *measures, pending_ids, pending_times = state.get
+        recent = np.array(measures, dtype=float).T.reshape(-1, len(MEASURES))
+        waiting = list(zip(pending_times, pending_ids))
+        heapify(waiting)
+    # The reading that ends each new window: all complete ones after the first few.
+    ends = complete & (len(recent) + np.cumsum(complete) >= LOOKBACK)
+
+    # Windows wait in order of time until a later arrival is also later in time.
+    settled = []
+    for at, (row_id, time) in enumerate(zip(ids.tolist(), times.tolist())):
+        while has_actual[at] and waiting and waiting[0][0] < time:
+            settled.append((*heappop(waiting), at))
+        if ends[at]:
+            heappush(waiting, (time, row_id))
+
+    series = np.concatenate([recent, values[complete]])
+    last = slice(max(0, len(series) - LOOKBACK + 1), None)
+    state.update(((list(recent_ids) + ids[complete].tolist())[last],
+                  (list(recent_times) + times[complete].tolist())[last],
+                  *[[None if np.isnan(v) else v for v in m] for m in series[last].T.tolist()],
+                  [i for _, i in waiting], [t for t, _ in waiting]))
+    if ends.any() or settled:
+        yield _events(int(key[0]), ids[ends], times[ends], _lags(series), settled, rows, times)
+
+
+def _lags(series: np.ndarray) -> np.ndarray:
+    """One row per window of ``LOOKBACK`` readings: all measures of the oldest, then of the next."""
+    if len(series) < LOOKBACK:
+        return np.empty((0, LOOKBACK * series.shape[1]))
+    windows = np.lib.stride_tricks.sliding_window_view(series, LOOKBACK, axis=0)
+    return windows.transpose(0, 2, 1).reshape(len(windows), -1)
+
+
+def _events(station, window_ids, window_times, lags, settled, rows, times) -> pd.DataFrame:
+    """New windows, then settled ones with the reading that settled them."""
+    n, at = len(window_ids), [s[2] for s in settled]
+    actual = rows.iloc[at]
+    none = [None] * n
+    # Times and ids travel as exact integers; a float column would round them.
+    out = {"kind": ["window"] * n + ["match"] * len(at), "station_id": station,
+           "input_id": window_ids.tolist() + [s[1] for s in settled],
+           "inputs_until": pd.to_datetime(pd.Series(window_times.tolist() + [s[0] for s in settled], dtype="int64")),
+           "actual_id": pd.Series(none + actual["id"].tolist(), dtype="Int64"),
+           "measured_at": pd.to_datetime(pd.Series(none + times[at].tolist(), dtype="Int64"), unit="ns")}
+    for measure in ("pm25", "pm10"):
+        out[f"{measure}_actual"] = pd.Series(none + actual[measure].tolist(), dtype="float64")
+    features = pd.DataFrame(lags, columns=FEATURES).reindex(range(n + len(at)))
+    return pd.concat([pd.DataFrame(out), features], axis=1)[EVENT_SCHEMA.fieldNames()]
+
+
+def stream_predict_reconcile(readings: DataFrame, workspace: str, production_fn) -> None:
     """Forecast every new window and emit it reconciled once its actual arrives.
 
     ``production_fn(spark)`` returns the current production model rows
@@ -111,7 +114,7 @@ def stream_predict_reconcile(readings: DataFrame, workspace: str, production_fn,
     """
     rows = readings.select("station_id", "id", "measured_at", *MEASURES)
     events = rows.groupBy("station_id").applyInPandasWithState(
-        _windows_and_matches(lookback), EVENT_SCHEMA, STATE_SCHEMA, "append",
+        _windows_and_matches, EVENT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     scored_table = f"{workspace}/scored_windows"
 
@@ -121,16 +124,19 @@ def stream_predict_reconcile(readings: DataFrame, workspace: str, production_fn,
         windows = batch.filter(F.col("kind") == "window").select(
             "station_id", "input_id", "inputs_until", *FEATURES)
         scored = score_windows(windows, production_fn(spark))
-        # Stored by window day: a settled window is looked up only in the
-        # partitions of its own day (dynamic partition pruning), so the scan
-        # does not grow with the history of the stream.
-        (scored.withColumn("day", utc_date(F.col("inputs_until")))
-         .write.mode("overwrite").partitionBy("day").parquet(batch_folder(scored_table, batch_id)))
+        # Stored by window day: only the folders of the days that settled windows
+        # come from are listed and read, however long the stream has run.
+        scored = scored.withColumn("day", utc_date(F.col("inputs_until"))).withColumn("batch_id", F.lit(batch_id))
+        (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(scored_table))
         matches = batch.filter(F.col("kind") == "match").select(
             "station_id", "input_id", utc_date(F.col("inputs_until")).alias("day"), "actual_id",
             "measured_at", "pm25_actual", "pm10_actual")
-        stored = spark.read.parquet(scored_table).drop("batch_id")
-        joined = stored.join(matches, ["station_id", "input_id", "day"])
+        days = [f"{scored_table}/day={row.day}" for row in matches.select("day").distinct().collect()]
+        days = [folder for folder in days if path_exists(spark, folder)]
+        stored = (spark.read.schema(scored.schema).option("basePath", scored_table).parquet(*days)
+                  if days else scored.where("false"))
+        joined = stored.drop("batch_id").join(matches, ["station_id", "input_id", "day"])
         out = monitor.error_columns(joined).select(*PREDICTION_COLUMNS)
         out.write.mode("overwrite").parquet(batch_folder(f"{workspace}/predictions", batch_id))
         batch.unpersist()

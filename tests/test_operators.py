@@ -242,6 +242,18 @@ def test_bucket_width_follows_the_densest_series(spark):
     assert series.auto_bucket_seconds(df, ["station_id"], "measured_at", rows_per_bucket=10) == 10
 
 
+def test_stray_times_leave_buckets_bounded(spark):
+    times = [dt.datetime(1970, 1, 2), dt.datetime(2262, 1, 1)]
+    times += [T0 + dt.timedelta(seconds=7 * i) for i in range(600)]
+    df = readings(spark, [(i, 1, t, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0) for i, t in enumerate(times)])
+    width = series.auto_bucket_seconds(df, ["station_id"], "measured_at", rows_per_bucket=50)
+    sizes = df.groupBy(series.time_bucket(F.col("measured_at"), width)).count()
+    assert 25 <= sizes.agg(F.max("count")).first()[0] <= 50
+    numbered = series.sequence_rows(df, ["station_id"], ["measured_at", "id"], bucket_seconds=width)
+    order = sorted(range(len(times)), key=lambda i: times[i])
+    assert {r.id: r.seq for r in numbered.collect()} == {i: n for n, i in enumerate(order, 1)}
+
+
 def test_table_summary_and_time_order(spark):
     df = readings(spark, series_rows(30)[::-1])
     s = quality.table_summary(df).first()

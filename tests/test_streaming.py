@@ -7,8 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from smogwatch.operators import metrics, routing
-from smogwatch.streaming import blocks, common, route
+from smogwatch.operators import learners, metrics, routing
+from smogwatch.plans import ingest, serving
+from smogwatch.streaming import blocks, common, drain, predict, route
 
 T0 = dt.datetime(2025, 1, 1)
 READING_SCHEMA = ("id long, station_id long, measured_at timestamp, pm1 double, pm10 double, "
@@ -66,3 +67,56 @@ def test_route_stream_with_restart_equals_batch(spark):
     published = spark.read.parquet(f"{ws}/topics/processed_data").count() + \
         spark.read.parquet(f"{ws}/topics/anomalies").count()
     assert published == got.filter(F.col("route") != "incomplete").count()
+
+
+def _last_value_models(spark, version, shift):
+    """Linear models that repeat the newest value, plus ``shift``."""
+    newest = {"pm25_t_plus_1": "pm25_t_minus_1", "pm10_t_plus_1": "pm10_t_minus_1"}
+    rows = []
+    for station in (0, 1):
+        for target, feature in newest.items():
+            rows.append((station, target, "linear", -1, -1, -1, 0.0, -1, -1, float(shift)))
+            node = predict.FEATURES.index(feature)
+            rows.append((station, target, "linear", -1, node, node, 0.0, -1, -1, 1.0))
+    return spark.createDataFrame(rows, learners.MODEL_SCHEMA).withColumn("model_version", F.lit(version))
+
+
+def test_prediction_stream_equals_replay_and_takes_up_a_new_version(spark):
+    rows = [(i, i % 2, T0 + dt.timedelta(hours=i), None if i % 11 == 0 else 1.0, float(i % 5),
+             None if i % 7 == 0 else float(i), 50.0, 10.0, None if i % 3 else 4.0) for i in range(80)]
+    df = spark.createDataFrame(rows, READING_SCHEMA).na.fill({"pm003": 0.0})
+    ws = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for version, part in (("1", "id < 40"), ("2", "id >= 40")):
+        df.where(part).write.mode("append").parquet(f"{ws}/landing")
+        models = _last_value_models(spark, version, int(version))
+        predict.stream_predict_reconcile(common.read_landing(spark, f"{ws}/landing", df.schema, None), ws,
+                                         lambda session, models=models: models)
+    got = predict.reconciled_predictions(spark, ws).collect()
+    assert {r.model_version for r in got if r.input_id < 40} == {"1"}
+    assert {r.model_version for r in got if r.input_id >= 40} == {"2"}
+    assert all(r.pm25_predicted == r.input_id + int(r.model_version) for r in got)
+    replay = serving.predict_and_reconcile(df, _last_value_models(spark, "1", 1)).where("pm25_actual is not null")
+    facts = ["station_id", "input_id", "inputs_until", "measured_at", "pm25_actual", "pm10_actual"]
+    assert sorted(tuple(r[c] for c in facts) for r in got) == sorted(map(tuple, replay.select(*facts).collect()))
+    assert len(got) > 40
+
+
+def test_drain_stream_with_restart_equals_batch(spark):
+    # Messages are made up for the test; every ninth has no time and is rejected.
+    bodies = [{"measured_at": f"2025-01-01T00:{i:02d}:00", "station_id": i % 3, "pm25": float(i)} for i in range(36)]
+    for body in bodies[::9]:
+        del body["measured_at"]
+    names = ("processed_data", "anomalies", "raw_data")
+    msgs = spark.createDataFrame(
+        [(i, names[i % 3], 0, i, T0, None, json.dumps(b).encode()) for i, b in enumerate(bodies)],
+        "message_id long, topic string, topic_partition int, msg_offset long, msg_timestamp timestamp, "
+        "msg_key binary, value binary")
+    ws = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in ("message_id < 20", "message_id >= 20", "false"):
+        msgs.where(part).write.mode("append").parquet(f"{ws}/landing")
+        drain.stream_drain(common.read_landing(spark, f"{ws}/landing", msgs.schema, None), ws)
+    got = drain.drained_rows(spark, ws)
+    want = ingest.drain_topics(msgs, f"{ws}/batch").select(*got.columns)
+    stored = [i for i in range(36) if i % 3 < 2 and i % 9]
+    assert sorted(r.message_id for r in got.collect()) == stored
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
