@@ -55,28 +55,31 @@ def _histograms(reader: WordReader, classes: np.ndarray, texts: pa.Array) -> np.
     return np.bincount(cells, minlength=len(texts) * width).reshape(len(texts), width)
 
 
-def language_references(docs: DataFrame, min_words: int = 1000) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def language_references(docs: DataFrame, rules: QualityRules,
+                        min_words: int = 1000) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Common words' buckets, their shares and the shares of character classes, for each language.
 
-    Counts cover all documents with a ``lang``. A language needs ``min_words``
-    words in all to serve as a reference.
+    Counts cover the documents with a ``lang`` that aren't too short or
+    repetitive. Equal texts count once, so that a text copied many times doesn't
+    pass for the language. A language needs ``min_words`` words in all to serve
+    as a reference.
     """
     def count(batches):
-        reader, classes, totals = WordReader(letters=True), _classes(), {}
+        plain, letters, classes = WordReader(), WordReader(letters=True), _classes()
         for batch in batches:
             for piece in text_pieces(batch, piece_bytes=1 << 19):
-                langs = piece["lang"].dictionary_encode()
-                found = _histograms(reader, classes, piece["text"])
-                index = langs.indices.to_numpy(zero_copy_only=False)
-                for code, lang in enumerate(langs.dictionary.to_pylist()):
-                    totals[lang] = totals.get(lang, 0) + found[index == code].sum(axis=0)
-        for lang, total in totals.items():
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at.astype(np.int32)),
-                                              pa.array(total[at])], ["lang", "cell", "n"])
-
-    counts = (docs.where("lang is not null").select("lang", "text")
-              .mapInArrow(count, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")))
+                words = plain.read(piece["text"])
+                piece = piece.filter(pa.array(~_base_failed(words, _repeat_words(words), rules)))
+                found = _histograms(letters, classes, piece["text"])
+                text, cell = np.nonzero(found)
+                ends = pa.array(np.searchsorted(text, np.arange(len(found) + 1)).astype(np.int32))
+                cells, n = (pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (cell, found[text, cell]))
+                yield pa.RecordBatch.from_arrays([piece["lang"], piece["mark"], cells, n], ["lang", "mark", "cell", "n"])
+
+    counts = (docs.where("lang is not null").select("lang", F.xxhash64("text").alias("mark"), "text")
+              .mapInArrow(count, "lang string, mark long, cell array<int>, n array<int>")
+              .dropDuplicates(["lang", "mark"]).select("lang", F.inline(F.arrays_zip("cell", "n")))
+              .groupBy("lang", "cell").agg(F.sum("n").alias("n")))
     is_word = F.col("cell") < WORD_BUCKETS
     by_lang = counts.groupBy("lang").agg(
         F.sum(F.when(is_word, F.col("n"))).alias("words"),
@@ -122,6 +125,12 @@ def _repeat_words(words) -> np.ndarray:
     return np.bincount(words.text[inside], minlength=len(words.first) - 1)
 
 
+def _base_failed(words, repeats: np.ndarray, rules: QualityRules) -> np.ndarray:
+    """Whether each text is too short or mostly repeats itself."""
+    count = np.diff(words.first)
+    return (count < rules.min_words) | (100 * repeats > rules.max_repeat_percent * count)
+
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -161,7 +170,7 @@ class Judge:
         spaces = np.isin(data, [32, *range(9, 14)])
         lines = [[line for line in bytes(data[a:b]).split(b"\n") if line.strip()] for a, b in zip(bounds, bounds[1:])]
         repeats = _repeat_words(words)
-        failed = (count < rules.min_words) | (100 * repeats > rules.max_repeat_percent * count)
+        failed = _base_failed(words, repeats, rules)
         chars, common = self._distances(texts)
         by_chance = 1 / np.sqrt(np.maximum(count, 1))
         return {"n_words": count, "word_chars": np.bincount(owner[((data & 0xC0) != 0x80) & ~spaces], minlength=n),
@@ -195,7 +204,7 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     language that fits best) and ``kept``. ``lang`` only builds the references;
     if no row has one, distances are 0. A null text has no words and fails.
     """
-    references = language_references(docs)
+    references = language_references(docs, rules)
 
     def score(batches):
         judge = Judge(references, rules)
@@ -211,7 +220,7 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that pass the rules."""
-    references = language_references(docs)
+    references = language_references(docs, rules)
 
     def keep(batches):
         judge = Judge(references, rules)

@@ -217,6 +217,16 @@ def test_quality_counts_and_empty_input(docs, rows, nothing):
     assert keep_good(docs).columns == docs.columns and keep_good(nothing).count() == 0
 
 
+def test_copies_of_one_bad_text_reject_no_good_ones(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(2, 7))) for _ in range(30)]
+    good = [(i, " ".join(rng.choices(vocabulary, range(30, 0, -1), k=150)) + ".", "en") for i in range(200)]
+    # Made up for the test: a third of all rows are one text in capitals.
+    shout = " ".join("".join(rng.choices("ABCDEFGH", k=6)) for _ in range(160))
+    docs = spark.createDataFrame([*good, *((i, shout, "en") for i in range(200, 300))], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_good(docs).select("doc_id").collect()) == list(range(200))
+
+
 def test_rollup_applies_each_batch_once(spark, tmp_path):
     vocabulary, rollup = read_vocabulary(), TokenRollup(spark, str(tmp_path / "rollup"))
     make = lambda rows: count_tokens(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"),
