@@ -63,7 +63,7 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without the runs of three lines or more that occur earlier in the corpus."""
+    """Documents without the runs of three lines or 50 words or more that occur earlier in the corpus."""
     return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 

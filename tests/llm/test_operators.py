@@ -109,17 +109,19 @@ def test_exact_duplicates_match_grouping(docs, rows, nothing):
 
 
 def test_repeated_lines_go(docs, rows, nothing):
+    def runs(lines):  # of three lines, or of fewer with 50 words
+        parts = [(at, lines[at:at + n]) for n in (1, 2, 3) for at in range(len(lines) - n + 1)]
+        return [(at, run) for at, run in parts if len(run) == 3 or sum(len(x.split()) for _, x in run) >= 50]
+
     first, lines = {}, {}
     for i, t, *_ in rows:
         lines[i, t] = [(k, x.strip(" ")) for k, x in enumerate((t or "").split("\n")) if x.strip(" ")]
-        for at in range(len(lines[i, t]) - 2):
-            key = tuple(x for _, x in lines[i, t][at:at + 3])
+        for at, run in runs(lines[i, t]):
+            key = tuple(x for _, x in run)
             first[key] = min(first.get(key, (place(i), at)), (place(i), at))
     want = []
     for i, t, *_ in rows:
-        at_ = lines[i, t]
-        gone = {k for at in range(len(at_) - 2) if first[tuple(x for _, x in at_[at:at + 3])] < (place(i), at)
-                for k, _ in at_[at:at + 3]}
+        gone = {k for at, run in runs(lines[i, t]) if first[tuple(x for _, x in run)] < (place(i), at) for k, _ in run}
         want.append((i, None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone)))
     got = line_dedup.remove_repeated_lines(docs)
     assert got.columns == docs.columns
@@ -127,6 +129,15 @@ def test_repeated_lines_go(docs, rows, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_long_passages_on_few_lines_go(spark):
+    one, two = " ".join(f"a{i}" for i in range(50)), "\n".join(" ".join(f"{x}{i}" for i in range(25)) for x in "bc")
+    short = " ".join(f"d{i}" for i in range(49))
+    texts = [f"{one}\nx\n{two}\ny\n{short}", one, f"p\n{two}\nq", f"r\n{short}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "", 2: "p\nq", 3: texts[3]}
+
+
 def test_mix_reaches_its_targets_and_repeats(spark, nothing):
     many = spark.range(6000).selectExpr("id as doc_id", "'ab' as text", "if(id < 4000, 'big', 'small') as source")
     mixed = mixing.mix_sources(many, {"big": 1, "small": 3}).groupBy("source").count()
