@@ -56,7 +56,7 @@ def _histograms(reader: WordReader, classes: np.ndarray, texts: pa.Array) -> np.
 
 
 def language_references(docs: DataFrame, rules: QualityRules,
-                        min_words: int = 1000) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                        min_words: int = 1000) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Common words' buckets, their shares and the shares of character classes, for each language.
 
     Counts cover the documents with a ``lang`` that aren't too short or
@@ -86,7 +86,7 @@ def language_references(docs: DataFrame, rules: QualityRules,
         F.collect_list(F.struct("cell", "n")).alias("cells"))  # 4103 cells at most
     rows = by_lang.where(F.col("words") >= min_words).select("lang", "words", F.filter(
         "cells", lambda c: (c["cell"] >= WORD_BUCKETS) | (c["n"] >= F.col("words") * COMMON_SHARE)).alias("cells"))
-    references = []
+    references = {}
     for row in rows.orderBy("lang").toLocalIterator():
         cells = sorted((c.cell, c.n) for c in row.cells)
         common = [(cell, n / row.words) for cell, n in cells if cell < WORD_BUCKETS]
@@ -94,8 +94,8 @@ def language_references(docs: DataFrame, rules: QualityRules,
         for cell, n in cells[len(common):]:
             chars[cell - WORD_BUCKETS] = n
         shares = np.array([share for _, share in common])
-        references.append((np.array([cell for cell, _ in common], np.int64), np.append(shares, 1 - shares.sum()),
-                           chars / chars.sum()))
+        references[row.lang] = (np.array([cell for cell, _ in common], np.int64), np.append(shares, 1 - shares.sum()),
+                                chars / chars.sum())
     return references
 
 
@@ -140,8 +140,8 @@ class QualityRules:
 
     A text fails at once with fewer than ``min_words`` words or more than
     ``max_repeat_percent`` of them inside repeated three-word windows. Otherwise
-    it is kept if its distances stay below ``max_chars`` and ``max_common``.
-    Short texts differ by chance, so each limit is eased by its ``noise`` over
+    it is kept if its distances stay below ``max_chars`` and ``max_common``, or if
+    there is no reference for its language that it could be held against. Short texts differ by chance, so each limit is eased by its ``noise`` over
     the square root of the word count.
     """
 
@@ -155,12 +155,12 @@ class QualityRules:
 class Judge:
     """Applies the rules to pieces of the corpus; one per task."""
 
-    def __init__(self, references: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rules: QualityRules):
+    def __init__(self, references: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]], rules: QualityRules):
         self.references, self.rules = references, rules
         self.plain, self.letters, self.classes = WordReader(), WordReader(letters=True), _classes()
         self.symbols = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 
-    def measure(self, texts: pa.Array) -> dict[str, np.ndarray]:
+    def measure(self, texts: pa.Array, langs: pa.Array) -> dict[str, np.ndarray]:
         """Counts, distances and verdicts by column name."""
         n, rules = len(texts), self.rules
         data, bounds = text_bytes(texts)
@@ -172,20 +172,21 @@ class Judge:
         repeats = _repeat_words(words)
         failed = _base_failed(words, repeats, rules)
         chars, common = self._distances(texts)
+        known = np.array([lang in self.references for lang in langs.to_pylist()], bool)
         by_chance = 1 / np.sqrt(np.maximum(count, 1))
         return {"n_words": count, "word_chars": np.bincount(owner[((data & 0xC0) != 0x80) & ~spaces], minlength=n),
                 "n_symbols": np.bincount(owner[self.symbols[data]], minlength=n),
                 "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64), "n_repeat_words": repeats,
                 "base_failed": failed, "char_distance": chars, "word_distance": common,
-                "kept": ~failed & (chars <= rules.max_chars + rules.noise[0] * by_chance)
-                        & (common <= rules.max_common + rules.noise[1] * by_chance)}
+                "kept": ~failed & (~known | (chars <= rules.max_chars + rules.noise[0] * by_chance)
+                                   & (common <= rules.max_common + rules.noise[1] * by_chance))}
 
     def _distances(self, texts: pa.Array) -> np.ndarray:
         """Distance of characters and of common words to the language that fits best; 0 without references."""
         found = _histograms(self.letters, self.classes, texts)
         words, chars = found[:, :WORD_BUCKETS], found[:, WORD_BUCKETS:]
         best = np.full((3, len(texts)), np.inf if self.references else 0.0)
-        for common, word_shares, char_shares in self.references:
+        for common, word_shares, char_shares in self.references.values():
             known = words[:, common]
             rest = words.sum(axis=1, keepdims=True) - known.sum(axis=1, keepdims=True)
             distance = np.array([divergence(chars, char_shares), divergence(np.hstack([known, rest]), word_shares)])
@@ -201,8 +202,9 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``n_symbols`` (of ``SYMBOLS``), ``n_dup_lines`` (lines with a word that equal
     an earlier line), ``n_repeat_words`` (words in three-word windows found
     twice or more), ``base_failed``, ``char_distance``, ``word_distance`` (to the
-    language that fits best) and ``kept``. ``lang`` only builds the references;
-    if no row has one, distances are 0. A null text has no words and fails.
+    language that fits best) and ``kept``. Distances reject a text only if its
+    ``lang`` has a reference; without any references they are 0. A null text has
+    no words and fails.
     """
     references = language_references(docs, rules)
 
@@ -210,10 +212,10 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         judge = Judge(references, rules)
         for batch in batches:
             for piece in text_pieces(batch, piece_bytes=1 << 19):
-                found = judge.measure(piece["text"])
+                found = judge.measure(piece["text"], piece["lang"])
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], *map(pa.array, found.values())], ["doc_id", *found])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").mapInArrow(
         score, "doc_id long, " + ", ".join(f"{name} long" for name in COUNTS)
                + ", base_failed boolean, char_distance double, word_distance double, kept boolean")
 
@@ -226,6 +228,6 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
         judge = Judge(references, rules)
         for batch in batches:
             for piece in text_pieces(batch, piece_bytes=1 << 19):
-                yield piece.filter(pa.array(judge.measure(piece["text"])["kept"]))
+                yield piece.filter(pa.array(judge.measure(piece["text"], piece["lang"])["kept"]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -238,6 +238,17 @@ def test_copies_of_one_bad_text_reject_no_good_ones(spark):
     assert sorted(r.doc_id for r in keep_good(docs).select("doc_id").collect()) == list(range(200))
 
 
+def test_texts_of_languages_without_reference_stay(spark):
+    rng = random.Random(8)
+    text = lambda letters: " ".join(rng.choices(["".join(rng.choices(letters, k=5)) for _ in range(30)], k=150))
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(30)]
+    known = [(i, " ".join(rng.choices(words, k=150)), "en") for i in range(50)]
+    others = [(50, text("opqrstuv"), "xx"), (51, text("opqrstuv"), None), (52, text("opqrstuv"), "en"), (53, "too short", "xx")]
+    docs = spark.createDataFrame([*known, *others], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_good(docs).where("doc_id >= 50").collect()} == {50, 51}
+    assert {r.doc_id for r in score_quality(docs).where("kept and doc_id >= 50").collect()} == {50, 51}
+
+
 def test_rollup_applies_each_batch_once(spark, tmp_path):
     vocabulary, rollup = read_vocabulary(), TokenRollup(spark, str(tmp_path / "rollup"))
     make = lambda rows: count_tokens(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"),
