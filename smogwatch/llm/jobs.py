@@ -16,6 +16,8 @@ from smogwatch.llm.ngram_join import similar_documents
 from smogwatch.llm.packing import pack_documents
 from smogwatch.llm.quality import score_quality
 from smogwatch.llm.repeats import remove_repeats
+from smogwatch.llm.source_audit import compare_sources
+from smogwatch.llm.token_files import read_token_files, read_tokenizer, write_token_files
 from smogwatch.llm.token_rollup import TokenRollup, count_tokens
 from smogwatch.llm.tokens import read_vocabulary
 from smogwatch.llm.toxicity import learn_toxicity, score_toxicity
@@ -89,3 +91,15 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of each document repeats earlier passages of 20 words or more, and a digest of the rest."""
     found = remove_repeats(read_table(spark, tables_dir, "documents"), min_words=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that mark each."""
+    return compare_sources(read_table(spark, tables_dir, "documents"), min_docs=3, top=200)
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in flat token files written for the corpus."""
+    folder = new_run_dir(spark, "token_files")
+    write_token_files(read_table(spark, tables_dir, "documents"), folder, read_tokenizer(), end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
