@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -30,6 +32,11 @@ from smogwatch.llm.words import text_pieces
 
 NO_ID = -(1 << 63)
 SUFFIXES = ("ids", "offsets", "docs")
+# A word of small Latin letters, perhaps with a punctuation mark behind it.
+PLAIN = re.compile("([a-zß-öø-ɏ]+)([.,;:!?]?)").fullmatch
+# Byte-level vocabularies write each byte as a character: printable ones of Latin-1 as themselves.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTES = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - PRINTABLE))}
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -49,47 +56,61 @@ def mounted(folder: str) -> str:
 class TextEncoder:
     """Ids of many texts at once.
 
-    If the tokenizer drops white space, words are encoded apart and each only once.
+    If the tokenizer drops white space, words are encoded apart and each distinct one
+    once. If it then also leaves words of plain letters whole, they go straight to its model.
     """
 
-    def __init__(self, definition: str, remembered: int = 200_000):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._ids, self._most = Tokenizer.from_str(definition), {}, remembered
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        whole, *parts = self._encode(["a b\n!c", "a", "b", "!c"])
-        self._apart = whole.tolist() == np.concatenate(parts).tolist()
+        self._marks = {mark: self._encode(mark) for mark in ("", *".,;:!?")}
+        self._apart = self._encode("a b\n!c") == [i for t in ("a", "b", "!c") for i in self._encode(t)]
+        self._plain = self._apart and all(self._encode(w + m) == self._letters(w.lower()) + ids
+                                          for w in ("Word", "wORDING", "xqzj", "Àéñß") for m, ids in self._marks.items())
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, f"<u{self.width}") for e in found]
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letters(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTES)
+        return [token.id for token in self._model.tokenize(word)]
+
+    def _word(self, word: str) -> list[int]:
+        plain = PLAIN(word.lower()) if self._plain else None
+        return self._letters(plain[1]) + self._marks[plain[2]] if plain else self._encode(word)
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each ended by ``end_id``, and how many each text has."""
-        texts = pc.fill_null(texts, "")
+        kind, texts = f"<u{self.width}", pc.fill_null(texts, "")
         if not self._apart:
-            found = [np.append(i, i.dtype.type(end_id)) for t in texts.to_pylist() for i in self._encode([t])]
+            found = [np.array([*self._encode(t), end_id], kind) for t in texts.to_pylist()]
             return np.concatenate(found), np.array([len(i) for i in found])
         words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        known, distinct = self._ids, coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in known]
-        if len(known) + len(new) > self._most:
-            known.clear()
-            new = distinct
-        known.update(zip(new, self._encode(new)))
+        counts, coded = np.diff(words.offsets.to_numpy()), words.flatten().dictionary_encode()
+        table, sizes = array("HI"[self.width > 2]), array("q")
+        for word in coded.dictionary.to_numpy(zero_copy_only=False):
+            ids = self._word(word)
+            table.extend(ids)
+            sizes.append(len(ids))
         # The end of a text is one more word behind its own.
-        parts = [*map(known.__getitem__, distinct), np.array([end_id], f"<u{self.width}")]
-        sizes, counts = np.array([len(p) for p in parts]), np.diff(words.offsets.to_numpy())
-        ends = np.cumsum(counts + 1) - 1
-        word = np.full(len(coded) + len(texts), len(distinct), np.int64)
+        table.append(end_id)
+        table, sizes = np.array(table, kind), np.array([*sizes, 1])
+        begin, ends = np.cumsum(sizes) - sizes, np.cumsum(counts + 1) - 1
+        word = np.full(len(coded) + len(texts), len(sizes) - 1, np.int32)
         inner = np.ones(len(word), bool)
         inner[ends] = False
         word[inner] = coded.indices.to_numpy()
-        table, begin = np.concatenate(parts), np.cumsum(sizes) - sizes
-        length = sizes[word]
-        at = np.repeat(begin[word] - (np.cumsum(length) - length), length) + np.arange(length.sum())
-        return table[at], np.diff(np.cumsum(length)[ends], prepend=0)
+        out = []
+        for first in range(0, len(word), 500_000):
+            part = word[first:first + 500_000]
+            length = sizes[part]
+            shift = begin[part] - (np.cumsum(length) - length)
+            out.append(table[np.repeat(shift, length) + np.arange(length.sum())])
+        return np.concatenate(out), np.diff(np.cumsum(sizes[word])[ends], prepend=0)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
@@ -112,7 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             offsets.write(np.zeros(1, "<u8"))
             count = 0
             for batch in batches:
-                for piece in text_pieces(batch, piece_bytes=4 << 20):
+                for piece in text_pieces(batch, piece_bytes=16 << 20):
                     found, sizes = encode(piece["text"], end_id)
                     ids.write(found)
                     offsets.write((end + np.cumsum(sizes)).astype("<u8"))
