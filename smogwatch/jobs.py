@@ -22,6 +22,7 @@ QUALITY_AS_OF = "2025-03-02 00:00:00"
 STALE_AFTER_MINS = 120.0
 BACKFILL_START = "2025-01-05"
 BACKFILL_END = "2025-01-31"
+RETRAIN_TIMES = ("2025-01-22 00:00:00", "2025-02-05 00:00:00", "2025-02-19 00:00:00")
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -374,6 +375,23 @@ def retrain_models(spark, tables_dir, workspace=None):
     return training.retrain(_t(spark, tables_dir, "readings"), _t(spark, tables_dir, "training_log"), run, workspace)
 
 
+def scheduled_retrains(spark, tables_dir, workspace=None):
+    """The scheduled retrain at three times, each continuing what the earlier ones left."""
+    run = _run_dir(spark, "scheduled_retrains")
+    return training.scheduled_retrains(_t(spark, tables_dir, "readings"), RETRAIN_TIMES, run, workspace)
+
+
+def backtest_served_models(spark, tables_dir, workspace=None):
+    """Errors of the models in production since each retrain, beside a no-change forecast.
+
+    A workspace without the scheduled retrains gets them first."""
+    run = _run_dir(spark, "backtest_served_models")
+    workspace = workspace or f"{run}/workspace"
+    if training.stored_versions(spark, workspace) is None:
+        scheduled_retrains(spark, tables_dir, workspace)
+    return serving.backtest(_t(spark, tables_dir, "readings"), workspace, RETRAIN_TIMES, run)
+
+
 def backfill_models(spark, tables_dir, workspace=None):
     """Date-range training under the backfill model names, which are never served."""
     run = _run_dir(spark, "backfill_models")

@@ -32,33 +32,46 @@ def _no_nulls(cols) -> F.Column:
 def chronological_split(samples: DataFrame, keys, order, time_col: str = "measured_at") -> DataFrame:
     """Mark the last ceil(0.2 * s) samples of each series (in ``order``) as test.
 
-    Numbering the samples reads them twice (bucket counts and ranks), so
-    they are checkpointed to the shared checkpoint folder first instead of
-    recomputing the lag pipeline.
+    Only keys and order columns are numbered, to find the last training sample of each
+    series; samples are then compared with it. Rows that agree in ``order`` with that one
+    are counted as training samples too.
     """
-    ranked = sequence_rows(checkpointed(samples), keys, order, time_col=time_col, seq_col="_r",
-                           total_col="_s")
+    place = checkpointed(samples.select(*keys, *order))
+    ranked = sequence_rows(place, keys, order, time_col=time_col, seq_col="_r", total_col="_s")
     n_test = F.ceil(F.col("_s") / F.lit(TEST_FRACTION_DENOMINATOR))
-    return ranked.withColumn("is_test", F.col("_r") > F.col("_s") - n_test).drop("_r", "_s")
+    # One row for each series with training samples.
+    cuts = ranked.where(F.col("_r") == F.col("_s") - n_test).select(*keys, F.struct(*order).alias("_cut"))
+    return (samples.join(cuts, list(keys), "left")
+            .withColumn("is_test", F.coalesce(F.struct(*order) > F.col("_cut"), F.lit(True))).drop("_cut"))
 
 
-def next_step_samples(readings: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """Lag features of the previous six complete readings; targets from the row itself.
+def lagged_samples(rows: DataFrame, order, lookback: int = LOOKBACK) -> DataFrame:
+    """Samples for next-step forecasting from all rows of each station, in ``order``.
 
-    Row i of a station's complete readings gives a sample for
-    7 <= i <= n - 1; samples with a NULL feature or target are dropped; the
-    last ceil(0.2 * s) remaining samples are the test split.
+    Row i of a station's n rows gives a sample for 7 <= i <= n - 1: the measures of the
+    six rows before it as features, its own pm25 and pm10 as targets. Samples with a NULL
+    feature or target are dropped; the last ceil(0.2 * s) remaining ones are the test split.
     """
-    rows = complete_readings(readings).select("station_id", "id", "measured_at", *MEASURES)
-    numbered = sequence_rows(rows, ["station_id"], ["measured_at", "id"], total_col="_n")
+    numbered = sequence_rows(rows, ["station_id"], order, total_col="_n")
     lagged = with_lags(numbered, ["station_id"], MEASURES, lookback)
     feats = lag_feature_names(lookback)
     samples = (lagged.filter((F.col("seq") >= lookback + 1) & (F.col("seq") <= F.col("_n") - 1))
-               .select("station_id", "id", "measured_at", *feats,
+               .select("station_id", *reversed(order), *feats,
                        F.col("pm25").alias(NEXT_STEP_TARGETS[0]),
                        F.col("pm10").alias(NEXT_STEP_TARGETS[1]))
                .filter(_no_nulls([*feats, *NEXT_STEP_TARGETS])))
-    return chronological_split(samples, ["station_id"], ["measured_at", "id"])
+    return chronological_split(samples, ["station_id"], order)
+
+
+def next_step_samples(readings: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """Next-step samples from stored readings that have pm1, pm10 and pm25."""
+    rows = complete_readings(readings).select("station_id", "id", "measured_at", *MEASURES)
+    return lagged_samples(rows, ["measured_at", "id"], lookback)
+
+
+def history_samples(history_export: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """Next-step samples from the hourly history, incomplete hours included."""
+    return lagged_samples(history_pivot(history_export), ["measured_at"], lookback)
 
 
 def horizon_samples(history_export: DataFrame, lookback: int = LOOKBACK,

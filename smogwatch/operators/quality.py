@@ -88,12 +88,17 @@ def require_rows_in_range(availability: DataFrame) -> None:
 
 def retrain_readiness(readings: DataFrame, training_log: DataFrame, min_new_rows: int = 2,
                       min_complete_rows: int = 100, max_null_pct: float = 50.0) -> DataFrame:
-    """One decision per station: 'wait', 'invalid', 'too_few' or 'train'."""
-    gate = retrain_gate(readings, training_log, min_new_rows).select(
-        "station_id", "new_rows", F.col("ready").alias("gate_ready"))
-    nulls = null_rate_gate(readings, max_null_pct).select("station_id", F.col("passed").alias("nulls_ok"))
-    comp = readings.groupBy("station_id").agg(F.count_if(complete()).alias("complete_rows"))
-    joined = gate.join(nulls, "station_id").join(comp, "station_id")
+    """One decision per station: 'wait', 'invalid', 'too_few' or 'train', from one pass over the readings."""
+    last = last_training(training_log)
+    rows = readings.select("station_id", "measured_at", *{"pm25", "pm10", *REQUIRED_FOR_FORECAST}).join(
+        last, "station_id", "left")
+    new = F.col("last_trained_at").isNull() | (F.col("measured_at") > F.col("last_trained_at"))
+    counts = rows.groupBy("station_id").agg(
+        F.count_if(new).alias("new_rows"), F.count_if(complete()).alias("complete_rows"), F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(m).isNull()).alias(f"_null_{m}") for m in ("pm25", "pm10")])
+    too_many = [ratio_rounded(F.col(f"_null_{m}"), F.col("_n"), 2, 100) > max_null_pct for m in ("pm25", "pm10")]
+    joined = (counts.withColumn("gate_ready", F.col("new_rows") >= F.lit(min_new_rows))
+              .withColumn("nulls_ok", ~(too_many[0] | too_many[1])))
     decision = (F.when(~F.col("gate_ready"), F.lit("wait"))
                 .when(~F.col("nulls_ok"), F.lit("invalid"))
                 .when(F.col("complete_rows") < min_complete_rows, F.lit("too_few"))

@@ -13,10 +13,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogwatch.functions.timeparse import utc_instant
 from smogwatch.operators import audit, features, learners, quality, registry, tree_fits
 from smogwatch.schemas import LOOKBACK, lag_feature_names
 from smogwatch.session import materialize
@@ -103,19 +104,20 @@ def regression_metrics(scored: DataFrame, keys: Sequence[str],
 
 
 def record_runs(metrics: DataFrame, models: DataFrame, experiment: str, workspace: str,
-                params: dict[str, str]) -> None:
+                params: dict[str, str], started_at: Column | None = None) -> None:
     """Log every candidate as a run (parameters, metrics) and store its model under its run id."""
     training = uuid.uuid4().hex
     run_id = F.concat_ws("-", F.lit(training), "station_id", "algorithm")
     pmap = F.create_map(*[x for k, v in params.items() for x in (F.lit(k), F.lit(v))],
                         F.lit("model"), F.col("algorithm"),
                         F.lit("train_rows"), F.col("n_train").cast("string"),
+                        F.lit("test_rows"), F.col("n_test").cast("string"),
                         F.lit("artifact"), F.lit(f"{workspace}/models/training={training}"))
     runs = metrics.select(
         run_id.alias("run_id"), F.lit(experiment).alias("experiment"),
         F.concat(F.lit(EXPERIMENTS[experiment]["prefix"]), "station_id").alias("model_name"),
         F.xxhash64(F.lit(training), "station_id").alias("training_id"), "algorithm",
-        F.current_timestamp().alias("started_at"),
+        (F.current_timestamp() if started_at is None else started_at).alias("started_at"),
         F.when(F.col("rmse").isNotNull(), F.lit("FINISHED")).otherwise(F.lit("FAILED")).alias("status"),
         "rmse", "mae", pmap.alias("params"), "station_id")
     models.withColumn("run_id", run_id).write.mode("overwrite").parquet(f"{workspace}/models/training={training}")
@@ -138,13 +140,27 @@ def register_and_promote(spark: SparkSession, workspace: str, experiment: str, s
     return decided
 
 
-def production_models(spark: SparkSession, workspace: str, experiment: str = "next_hour") -> DataFrame | None:
+def stored_versions(spark: SparkSession, workspace: str, experiment: str = "next_hour") -> DataFrame | None:
+    """Every registered version of an experiment's models, or None if there is none yet."""
+    return tables.read_snapshot(spark, f"{workspace}/versions/{experiment}")
+
+
+def production_models(spark: SparkSession, workspace: str, experiment: str = "next_hour",
+                      as_of: Column | None = None) -> DataFrame | None:
     """Model rows of each station's production version, tagged with the version;
-    None if the workspace has no versions yet."""
-    versions = tables.read_snapshot(spark, f"{workspace}/versions/{experiment}")
+    None if the workspace has no versions yet.
+
+    With ``as_of``, the versions that were in production right after the trainings of that time.
+    """
+    versions = stored_versions(spark, workspace, experiment)
     if versions is None:
         return None
-    production = versions.filter("is_production").select(
+    if as_of is None:
+        production = versions.filter("is_production")
+    else:  # the newest promoted version holds production
+        production = versions.filter(F.col("promoted") & (F.col("trained_at") <= as_of)).groupBy("model_name").agg(
+            F.max_by(F.struct("run_id", "model_version"), "model_version").alias("v")).select("v.*")
+    production = production.select(
         F.substring_index("run_id", "-", 1).alias("training"), "run_id",
         F.col("model_version").cast("string").alias("model_version"))
     # The training is the folder a model lies in: other trainings are not read.
@@ -153,38 +169,75 @@ def production_models(spark: SparkSession, workspace: str, experiment: str = "ne
 
 
 def _train(samples: DataFrame, experiment: str, run_dir: str, workspace: str, n_estimators: int | None,
-           params: dict[str, str], sync_served: bool = False) -> DataFrame:
+           params: dict[str, str], sync_served: bool = False, trained_at: Column | None = None) -> DataFrame:
     """Fit, evaluate, log and register the candidates; returns their metrics."""
     targets = EXPERIMENTS[experiment]["targets"]
     samples = materialize(samples, f"{run_dir}/samples")
     models = fit_candidates(samples, targets, run_dir, n_estimators=n_estimators)
     metrics = materialize(evaluate(samples, models, targets), f"{run_dir}/metrics")
-    record_runs(metrics, models, experiment, workspace, {"lookback": str(LOOKBACK), **params})
+    record_runs(metrics, models, experiment, workspace, {"lookback": str(LOOKBACK), **params}, trained_at)
     register_and_promote(samples.sparkSession, workspace, experiment, sync_served)
     return metrics
 
 
-def retrain(readings: DataFrame, training_log: DataFrame, run_dir: str, workspace: str | None = None,
-            n_estimators: int | None = None) -> DataFrame:
+def retrain(readings: DataFrame, training_log: DataFrame | None, run_dir: str, workspace: str | None = None,
+            n_estimators: int | None = None, trained_at: Column | None = None) -> DataFrame:
     """Scheduled retrain of stations whose decision is 'train'; returns the metrics.
 
-    Trainings logged in the workspace count as well as those of ``training_log``.
+    Trainings logged in the workspace count as well as those of ``training_log``. With
+    ``trained_at`` the retrain takes place at that time: later readings are not seen, and
+    runs, versions and log rows carry it. Without it the time is now.
     """
     workspace, spark = workspace or run_dir, readings.sparkSession
-    own_log = f"{workspace}/training_log"
+    if trained_at is not None:
+        readings = readings.where(F.col("measured_at") <= trained_at)
+    own_log, logs = f"{workspace}/training_log", [] if training_log is None else [training_log]
     if tables.path_exists(spark, own_log):
-        training_log = training_log.select("station_id", "trained_at").unionByName(
-            spark.read.parquet(own_log).select("station_id", "trained_at"))
-    decisions = materialize(quality.retrain_readiness(readings, training_log), f"{run_dir}/decisions")
+        logs.append(spark.read.parquet(own_log))
+    log = spark.createDataFrame([], "station_id long, trained_at timestamp")
+    for part in logs:
+        log = log.unionByName(part.select("station_id", "trained_at"))
+    decisions = materialize(quality.retrain_readiness(readings, log), f"{run_dir}/decisions")
     trained = decisions.filter(F.col("decision") == "train").select("station_id")
     selected = readings.join(trained, "station_id", "left_semi")
     metrics = _train(features.next_step_samples(selected), "next_hour", run_dir, workspace, n_estimators,
-                     {"targets": "pm25_t+1,pm10_t+1", "data_source": "table"}, sync_served=True)
+                     {"targets": "pm25_t+1,pm10_t+1", "data_source": "table"}, True, trained_at)
     fitted = decisions.join(metrics, "station_id", "left_semi")
-    tables.append_rows(audit.training_rows(readings, fitted), own_log)
+    tables.append_rows(audit.training_rows(readings, fitted, trained_at), own_log)
     return metrics
 
 
+def scheduled_retrains(readings: DataFrame, times: Sequence[str], run_dir: str, workspace: str | None = None,
+                       n_estimators: int | None = None) -> DataFrame:
+    """Run the scheduled retrain at each of ``times`` ('YYYY-MM-DD HH:MM:SS', UTC, ascending).
+
+    Each run continues the versions, promotions and log that earlier ones left in the
+    workspace; times that it already holds trainings for are not run again. Returns a row
+    for each station and time trained.
+    """
+    workspace, spark = workspace or run_dir, readings.sparkSession
+    for number, time in enumerate(times):
+        held = stored_versions(spark, workspace)
+        if held is None or held.where(F.col("trained_at") >= utc_instant(time)).isEmpty():
+            retrain(readings, None, f"{run_dir}/{number}", workspace, n_estimators, utc_instant(time))
+    versions = stored_versions(spark, workspace).where(F.col("trained_at").isin(*[utc_instant(t) for t in times]))
+    runs = spark.read.parquet(f"{workspace}/runs").select("run_id", "params")
+    return versions.join(runs, "run_id").select(
+        "station_id", "trained_at", "model_version", "algorithm", F.col("params")["train_rows"].cast("long").alias("n_train"),
+        F.col("params")["test_rows"].cast("long").alias("n_test"), "rmse", "mae", "incumbent_version", "promoted")
+
+
+def train_from_history(history: DataFrame, run_dir: str, workspace: str | None = None,
+                       n_estimators: int | None = None) -> DataFrame:
+    """Next-hour models from the exported hourly history, for stations with few readings of their own.
+
+    The best becomes the next version of the station's model and is promoted like any
+    other; the table of served models is not touched. Returns the metrics.
+    """
+    return _train(features.history_samples(history), "next_hour", run_dir, workspace or run_dir, n_estimators,
+                  {"targets": "pm25_t+1,pm10_t+1", "data_source": "csv"})
+
+
 def backfill(readings: DataFrame, start_date: str, end_date: str, run_dir: str, workspace: str | None = None,
              n_estimators: int | None = None) -> DataFrame:
     """Train on a date range only, under the backfill model names (never served)."""
@@ -196,7 +249,9 @@ def backfill(readings: DataFrame, start_date: str, end_date: str, run_dir: str,
     metrics = _train(features.next_step_samples(in_range), "backfill", run_dir, workspace, n_estimators,
                      {"targets": "pm25_t+1,pm10_t+1", "data_source": "table",
                       "start_date": start_date, "end_date": end_date})
-    tables.append_rows(audit.backfill_rows(readings, start_date, end_date), f"{workspace}/backfill_log")
+    # Stations whose samples were all dropped have no model and no log row.
+    logged = audit.backfill_rows(readings, start_date, end_date).join(metrics, "station_id", "left_semi")
+    tables.append_rows(logged, f"{workspace}/backfill_log")
     return metrics
 
 
