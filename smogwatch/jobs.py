@@ -120,6 +120,11 @@ def daily_anomaly_summary(spark, tables_dir):
                                            _t(spark, tables_dir, "thresholds"))
 
 
+def anomaly_episodes(spark, tables_dir):
+    """When each run of threshold crossings began, how bad it got and whether it lasts."""
+    return anomalies.anomaly_episodes(_t(spark, tables_dir, "readings"), _t(spark, tables_dir, "thresholds"))
+
+
 # --- quality gates -------------------------------------------------------------
 
 def null_rate_gate(spark, tables_dir):

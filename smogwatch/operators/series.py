@@ -9,7 +9,8 @@ per-bucket summaries:
 * ``sequence_rows`` numbers rows 1..n per series from per-bucket counts;
 * ``with_lags`` copies the last ``lookback`` rows of each chunk into the next
   chunk, so ``lag`` inside a chunk sees across the boundary;
-* ``running_max_before`` gives the greatest earlier value per series.
+* ``running_max_before`` gives the greatest earlier value per series;
+* ``running_counts`` counts the flagged rows so far.
 """
 
 from __future__ import annotations
@@ -154,6 +155,32 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
             .drop("_bucket", "_local_max", "_prefix_max"))
 
 
+def running_counts(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], time_col: str,
+                   flags: dict[str, Column], bucket_seconds: float | None = None) -> DataFrame:
+    """Count rows that have a flag, from the start of each series up to the row itself.
+
+    Adds a column for each of ``flags`` and, as ``<name>_total``, the count of the whole
+    series. ``order`` must start with ``time_col`` ascending. Rows are counted inside time
+    buckets; earlier buckets contribute one summary row each.
+    """
+    keys = list(keys)
+    if bucket_seconds is None:
+        bucket_seconds = auto_bucket_seconds(df, keys, time_col)
+    marks = {name: F.coalesce(flag.cast("int"), F.lit(0)) for name, flag in flags.items()}
+    bucketed = df.withColumn("_bucket", time_bucket(F.col(time_col), bucket_seconds)).withColumns(
+        {f"_is_{name}": mark for name, mark in marks.items()})
+    here = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = bucketed.withColumns({name: F.sum(f"_is_{name}").over(here) for name in flags})
+    sums = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(f"_is_{name}").alias(f"_{name}") for name in flags])
+    series = Window.partitionBy(*keys)
+    earlier = series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*keys, "_bucket", *[F.coalesce(F.sum(f"_{n}").over(earlier), F.lit(0)).alias(f"_{n}") for n in flags],
+                         *[F.sum(f"_{n}").over(series).alias(f"{n}_total") for n in flags])
+    return (local.join(before, [*keys, "_bucket"])
+            .withColumns({name: F.col(name) + F.col(f"_{name}") for name in flags})
+            .drop("_bucket", *[f"_{n}" for n in flags], *[f"_is_{n}" for n in flags]))
+
+
 def newest_rows(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column],
                 n: int, rank_col: str = "_rank") -> DataFrame:
     """The ``n`` first rows per series in ``order_desc`` with their rank.
