@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 # The six measures of a wide reading, in the fixed order that also fixes the
 # layout of lag features.
 MEASURES = ("pm1", "pm10", "pm25", "rh", "temperature", "pm003")
@@ -38,6 +40,15 @@ DEFAULT_THRESHOLDS = (
     ("pm003", 500.0, 1000.0, "particles/cm³"),
 )
 
+# Stored tables. An anomaly also has room for the measure that failed.
+_STORED = [T.StructField("id", T.LongType(), False), T.StructField("station_id", T.LongType()),
+           T.StructField("measured_at", T.TimestampType(), False), *[T.StructField(m, T.DoubleType()) for m in MEASURES]]
+_WRITTEN = [T.StructField("created_at", T.TimestampType(), False)]
+READINGS_TABLE = T.StructType(_STORED + _WRITTEN)
+ANOMALIES_TABLE = T.StructType(_STORED + [
+    T.StructField("failed_parameter", T.StringType()), T.StructField("failed_value", T.DoubleType()),
+    T.StructField("threshold", T.DoubleType()), T.StructField("severity", T.StringType())] + _WRITTEN)
+
 READING_COLUMNS = ("id", "station_id", "measured_at") + MEASURES
 
 LOOKBACK = 6

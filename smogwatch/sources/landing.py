@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogwatch.functions.timeparse import parse_iso_utc
+
 _PARAMETER = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
                            T.StructField("units", T.StringType()), T.StructField("displayName", T.StringType())])
 _SENSOR = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
@@ -17,7 +19,10 @@ _SENSOR = T.StructType([T.StructField("id", T.LongType()), T.StructField("name",
 LOCATION_PAYLOAD_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
     T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
     T.StructField("timezone", T.StringType()), T.StructField("sensors", T.ArrayType(_SENSOR))])))])
-LATEST_PAYLOAD_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
+# A fetcher may note the poll beside the provider's answer.
+_POLL = [T.StructField("poll_id", T.LongType()), T.StructField("station_id", T.LongType()),
+         T.StructField("polled_at", T.StringType())]
+LATEST_PAYLOAD_SCHEMA = T.StructType([*_POLL, T.StructField("results", T.ArrayType(T.StructType([
     T.StructField("sensorsId", T.LongType()), T.StructField("sensorId", T.LongType()),
     T.StructField("locationsId", T.LongType()), T.StructField("value", T.DoubleType()),
     T.StructField("datetime", T.StructType([T.StructField("utc", T.StringType()),
@@ -44,15 +49,17 @@ def read_location_payloads(spark: SparkSession, path: str) -> DataFrame:
 def read_latest_payloads(spark: SparkSession, path: str, station_id: int | None = None) -> DataFrame:
     """Latest-value payloads (one JSON document per line) as polls of stations.
 
-    The station is the one that the payload's values name, or ``station_id`` if
-    they name none. ``polled_at`` is when the file was written, and the poll id
-    follows from file and content, so reading a file again gives the same rows.
+    A document may say which poll it is (``poll_id``, ``station_id`` and ``polled_at``, an
+    ISO time in UTC). Otherwise the station is the one that the payload's values name, or
+    the argument if they name none; ``polled_at`` is when the file was written, and the poll
+    id follows from file and content, so reading a file again gives the same rows.
     """
     df = spark.read.schema(LATEST_PAYLOAD_SCHEMA).json(path)
     named = F.get(F.filter("results.locationsId", lambda i: i.isNotNull()), F.lit(0))
-    return df.select(F.xxhash64("_metadata.file_path", F.to_json("results")).alias("poll_id"),
-                     F.coalesce(named, F.lit(station_id).cast("long")).alias("station_id"),
-                     F.col("_metadata.file_modification_time").alias("polled_at"), "results",
+    content = F.xxhash64("_metadata.file_path", F.to_json("results"))
+    return df.select(F.coalesce("poll_id", content).alias("poll_id"),
+                     F.coalesce("station_id", named, F.lit(station_id).cast("long")).alias("station_id"),
+                     F.coalesce(parse_iso_utc(F.col("polled_at")), "_metadata.file_modification_time").alias("polled_at"), "results",
                      F.col("_metadata.file_path").alias("source_file"))
 
 

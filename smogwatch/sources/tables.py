@@ -11,6 +11,7 @@ partitions from a staged copy (dynamic partition overwrite).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,6 +145,37 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+@dataclass(frozen=True)
+class TableContract:
+    """What a stored table asks of rows that are written to it.
+
+    Absent fields become NULL, but the ``id_column`` gets an unused number and the
+    ``written_column`` the time of writing. A NULL in a field that the schema doesn't
+    allow to be NULL fails the write.
+    """
+
+    schema: T.StructType
+    id_column: str = "id"
+    written_column: str = "created_at"
+
+    def rows(self, df: DataFrame, first_id: int) -> DataFrame:
+        """``df`` as rows of the table; generated ids start at ``first_id`` and may leave gaps."""
+        out = conform(df, self.schema)
+        number = F.monotonically_increasing_id() + F.lit(first_id)
+        out = out.withColumns({self.id_column: F.coalesce(F.col(self.id_column), number),
+                               self.written_column: F.coalesce(F.col(self.written_column), F.current_timestamp())})
+        for field in self.schema.fields:
+            if not field.nullable:
+                missing = F.raise_error(F.lit(f"{field.name} is required")).cast(field.dataType)
+                out = out.withColumn(field.name, F.coalesce(F.col(field.name), missing))
+        return out
+
+
+def next_id(table: DataFrame, id_column: str = "id") -> int:
+    """The least number above all ids of a table."""
+    return (table.agg(F.max(id_column)).first()[0] or 0) + 1
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                     partition_column: str | None = None, lower: int | None = None,
                     upper: int | None = None, num_partitions: int = 1) -> DataFrame:

@@ -153,3 +153,15 @@ def test_iso_pattern(spark, text, ok):
     from smogwatch.functions.timeparse import parse_iso_utc
     got = spark.range(1).select(parse_iso_utc(F.lit(text)).alias("t")).first()["t"]
     assert (got is not None) == ok
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    good = ['{"station_id": 1}', ' {"station_id": 1}\n', '{"station_id": 1, "x": "]"}', '{"station_id": 1, "pm25": NaN}']
+    bad = ['{"station_id": 1}] x', '{"station_id": 1}]', '{"station_id": 1}],[', '{"station_id": 1},{}', '[{"station_id": 1}]',
+           '{"station_id": 1', '1', '', '{"station_id": 1} {}', "{'station_id': 1}"]  # made up for the test
+    rows = [(i, bytearray(t, "utf-8")) for i, t in enumerate(good + bad)] + [(99, None)]
+    from smogwatch.functions.json_codec import decode_readings
+
+    got = decode_readings(spark.createDataFrame(rows, "message_id long, value binary"), with_reason=True).collect()
+    assert [r.station_id for r in sorted(got)] == [1] * len(good) + [None] * (len(bad) + 1)
+    assert all((r.reason == "not_json") == (r.station_id is None) for r in got)
