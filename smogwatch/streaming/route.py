@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogwatch.operators import routing
-from smogwatch.plans.ingest import ANOMALY_TOPIC, PROCESSED_TOPIC, _reading_json
+from smogwatch.plans.ingest import ANOMALY_TOPIC, PROCESSED_TOPIC, reading_json
 from smogwatch.schemas import MEASURES
 from smogwatch.sources import topics
 from smogwatch.streaming.common import batch_folder, run_available
@@ -40,7 +40,7 @@ def stream_route(messages: DataFrame, workspace: str, limits=routing.ROUTING_LIM
         batch.write.mode("overwrite").parquet(batch_folder(f"{workspace}/routed", batch_id))
         for route, topic in (("processed", PROCESSED_TOPIC), ("anomalies", ANOMALY_TOPIC)):
             rows = batch.filter(F.col("route") == route)
-            records = topics.as_records(_reading_json(rows), topic, key_col="key")
+            records = topics.as_records(reading_json(rows), topic, key_col="key")
             records.write.mode("overwrite").parquet(
                 batch_folder(topics.topic_folder(f"{workspace}/topics", topic), batch_id))
         batch.unpersist()
