@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from smogwatch.llm.blocks import bucket_count, bucket_of, packed, unpacked, with_columns
 from smogwatch.llm.words import WordReader, group_starts, mix, text_pieces
 
-SEED = np.dtype([("key", "<u8"), ("doc", "<i8"), ("mark", "<u4"), ("start", "<i4"), ("runs", "<u2")])
-SPAN = np.dtype([("doc", "<i8"), ("mark", "<u4"), ("start", "<i4"), ("end", "<i4")])
+SEED = np.dtype([("key", "<u8"), ("doc", "<i8"), ("mark", "<u4"), ("home", "<u4"), ("start", "<i4"),
+                 ("runs", "<u2")])
+SPAN = np.dtype([("doc", "<i8"), ("mark", "<u4"), ("home", "<u4"), ("start", "<i4"), ("end", "<i4")])
 NO_ID = -(1 << 63)
 # Runs that a task holds before it sends their seeds on.
 RUNS_AT_ONCE = 1_500_000
+# Text that a bucket gets.
+BUCKET_BYTES = 4 << 20
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -61,6 +64,7 @@ def _seeds(reader: WordReader, batch: pa.RecordBatch, min_words: int, seed_words
     seeds["key"] = grams[chosen[new]]
     seeds["doc"] = batch["doc_id"].to_numpy()[text]
     seeds["mark"] = batch["mark"].to_numpy().astype(np.uint32)[text]
+    seeds["home"] = batch["home"].to_numpy().astype(np.uint32)[text]
     seeds["start"] = at[new] - words.first[text]
     seeds["runs"] = np.diff(np.append(new, len(at)))
     return seeds, runs[at]
@@ -83,19 +87,19 @@ def _later(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 def _spans(seeds: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     spans = np.zeros(len(seeds), SPAN)
-    spans["doc"], spans["mark"], spans["start"], spans["end"] = seeds["doc"], seeds["mark"], start, end
+    for name in ("doc", "mark", "home"):
+        spans[name] = seeds[name]
+    spans["start"], spans["end"] = start, end
     return spans
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 5,
-                   bucket_bytes: int = 4 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, buckets: int, min_words: int = 20, seed_words: int = 5) -> DataFrame:
     """Spans of words that occur earlier in the corpus, packed as ``SPAN`` records.
 
-    ``docs`` has ``doc_id``, ``mark`` (32 bits that tell rows with one id apart)
-    and ``text``. Returns ``bucket`` (``doc_id`` modulo the count that
-    ``docs.bucket_count`` gives) and ``data``. The spans of a document may overlap.
+    ``docs`` has ``doc_id``, ``mark`` (32 bits that tell rows with one id apart), ``home``
+    (the bucket, below ``buckets``, that its spans go to) and ``text``. Returns ``home`` and
+    ``data``. The spans of a document may overlap.
     """
-    buckets = bucket_count(docs, bucket_bytes)
 
     def find(batches):
         reader, parts = WordReader(), []
@@ -138,12 +142,12 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, seed_words: int = 5,
         last = later[np.append(new[1:], len(later)) - 1] if len(new) else later
         found = _spans(seeds[owner[later[new]]], start[later[new]], start[last] + min_words)
         spans = np.concatenate([known, found])
-        return pa.Table.from_batches([packed(spans, np.mod(spans["doc"], buckets))])
+        return pa.Table.from_batches([packed(spans, spans["home"].astype(np.int64))]).rename_columns(["home", "data"])
 
     names, types = ("bucket", "seeds", "runs", "spans"), (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return (docs.select("doc_id", "mark", "text")
+    return (docs.select("doc_id", "mark", "home", "text")
             .mapInArrow(find, "bucket long, seeds binary, runs binary, spans binary")
-            .groupBy("bucket").applyInArrow(extend, "bucket long, data binary")), buckets
+            .groupBy("bucket").applyInArrow(extend, "home long, data binary"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 5) -> DataFrame:
@@ -162,7 +166,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 5) ->
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("mark"), "text")
-    spans, buckets = repeated_spans(rows, min_words, seed_words)
+    buckets = bucket_count(rows, BUCKET_BYTES)
+    rows = rows.withColumn("home", F.pmod(F.xxhash64("doc_id", "mark"), F.lit(buckets)))
+    spans = repeated_spans(rows, buckets, min_words, seed_words)
 
     def cut(texts, spans):
         found = np.unique(unpacked(spans, SPAN))
@@ -187,6 +193,6 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 5) ->
 
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
                         ("n_removed", pa.int64())])
-    return (rows.select(F.pmod("doc_id", F.lit(buckets)).alias("bucket"), "doc_id", "text").groupBy("bucket")
-            .cogroup(spans.groupBy("bucket"))
+    return (rows.select("home", "doc_id", "text").groupBy("home")
+            .cogroup(spans.groupBy("home"))
             .applyInArrow(cut, "doc_id long, text string, n_words long, n_removed long"))
