@@ -4,8 +4,8 @@ Every word has the log-odds of appearing in toxic rather than in clean texts,
 shrunk towards zero by a Dirichlet prior. One scan over a text finds all maximal
 segments whose words add up to more than those of any extension. How high the
 best segment of a clean text gets by chance follows an extreme-value law; it
-turns a segment's score and the text's length into a significance, and the sum
-over a text's significant segments into a probability.
+turns a segment's score and the text's length into a significance. A text's
+probability follows from its most significant segment.
 """
 
 from __future__ import annotations
@@ -30,30 +30,30 @@ class ToxicityModel:
     drift: float          # score of any other word
     decay: float          # of the extreme-value law: chance of a score falls by exp(-decay * score)
     scale: float
-    slope: float          # of the logistic curve over a text's evidence
+    slope: float          # of the logistic curve over a text's best evidence
     offset: float
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal segments with a positive sum, as (start, end, sum), in linear time.
 
-    Each stored segment keeps the sum before it and up to its end. A new positive
-    score joins the segments behind it as long as that makes a higher sum.
+    Each stored segment keeps the sum before it and up to its end, and which of the earlier
+    ones is the nearest with less before it. A new positive score joins the segments behind
+    it as long as that makes a higher sum.
     """
     before = np.cumsum(scores) - scores
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0).tolist():
         start, left, right = at, float(before[at]), float(before[at] + scores[at])
-        while True:
-            back = len(found) - 1
-            while back >= 0 and found[back][2] >= left:
-                back -= 1
-            if back < 0 or found[back][3] >= right:
-                break
-            start, left = found[back][0], found[back][2]
-            del found[back:]
-        found.append((start, at + 1, left, right))
-    return [(start, end, right - left) for start, end, left, right in found]
+        lower = len(found) - 1
+        while lower >= 0 and found[lower][2] >= left:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < right:
+            start, _, left, _, further = found[lower]
+            del found[lower:]
+            lower = further
+        found.append((start, at + 1, left, right, lower))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int, prior: float) -> np.ndarray:
