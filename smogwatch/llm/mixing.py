@@ -22,21 +22,25 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) * F.lit(2.0 ** -53)
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative probabilities of 0, 1, 2, ... for a Poisson variable, until they reach 1.
+def poisson_count(rate: Column, draw: Column) -> Column:
+    """The Poisson variable with mean ``rate`` that a uniform ``draw`` stands for.
 
-    Their number is finite, 12 standard deviations and 20 above the mean, where
-    less than 1e-16 is left. Logarithms keep large rates from underflowing.
+    Counts the cumulative probabilities of 0, 1, 2, ... that are not above the draw. They
+    end 12 standard deviations and 20 above the mean, where less than 1e-16 is left.
+    Logarithms keep large rates from underflowing.
     """
     last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("total"), F.array(F.exp(-rate)).alias("steps"))
+
+    def below(total):
+        return F.when(total <= draw, 1).otherwise(0)
 
     def step(state, k):
         log = state["log"] + F.log(rate) - F.log(k.cast("double"))
         total = state["total"] + F.exp(log)
-        return F.struct(log.alias("log"), total.alias("total"), F.concat(state["steps"], F.array(total)).alias("steps"))
+        return F.struct(log.alias("log"), total.alias("total"), (state["count"] + below(total)).alias("count"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda s: s["steps"]))
+    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("total"), below(F.exp(-rate)).alias("count"))
+    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step, lambda s: s["count"]))
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5,
@@ -72,13 +76,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     numbers of copies; a row without ``doc_id`` is told apart by its text.
     """
     rates = checkpointed(source_rates(docs, weights, power, growth)
-                         .select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")))
+                         .select(F.col("source").alias("_source"), F.col("rate").alias("_rate")))
     small = rates.count() <= BROADCAST_SOURCES
     rows = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_of"),
                        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_id"))
     rows = rows.join(F.broadcast(rates) if small else rates, F.col("_of").eqNullSafe(F.col("_source")))
-    draw = uniform("_id", F.lit(seed))
-    copies = F.size(F.filter("_steps", lambda p: p <= draw))
+    copies = poisson_count(F.col("_rate"), uniform("_id", F.lit(seed)))
     copied = (rows.withColumn("_copies", copies).where("_copies > 0")
               .select("_row", "_id", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
               .select("_row", F.xxhash64("_id", "_copy", F.lit(seed)).alias("_order")))
