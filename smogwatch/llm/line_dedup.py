@@ -4,9 +4,9 @@ Of every ``min_lines`` consecutive lines the one with the smallest hash is a
 fingerprint, so two documents that share such a run share a fingerprint at the
 same place in it. Fewer lines have one too if they hold ``min_words`` words: a
 long passage counts however it is broken into lines. Fingerprints that occur
-once are dropped. Around the others, matches are extended line by line in both
-directions, and runs that occur earlier in the corpus are deleted. DataFrame
-functions only.
+once are dropped. Around the others, a match extends as far as the runs that hold the
+fingerprint agree, on both sides of it; runs that occur earlier in the corpus are
+deleted. DataFrame functions only.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ import collections
 import os
 import random
 import re
+import time
+from math import lgamma
 
 import numpy as np
 import pytest
@@ -147,11 +149,16 @@ def test_mix_reaches_its_targets_and_repeats(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
-def test_poisson_steps_follow_the_distribution(spark):
+def test_poisson_counts_follow_the_distribution(spark):
+    """Against cumulative probabilities summed up by hand; a large rate takes no longer per step."""
     for rate in (0.3, 4.0, 900.0):
-        steps = np.array(spark.range(1).select(mixing.poisson_steps(F.lit(rate))).first()[0])
-        weights = np.diff(steps, prepend=0)
-        assert steps[-1] == pytest.approx(1) and (weights * np.arange(len(steps))).sum() == pytest.approx(rate, rel=1e-6)
+        k = np.arange(int(rate + 12 * rate ** 0.5 + 21))
+        sums = np.cumsum(np.exp(-rate + k * np.log(rate) - np.array([lgamma(i + 1) for i in k])))
+        rows = spark.range(500).select(((F.col("id") + 0.5) / 500).alias("u"))
+        got = rows.select("u", mixing.poisson_count(F.lit(rate), F.col("u")).alias("n")).collect()
+        assert [r.n for r in got] == [int((sums <= r.u).sum()) for r in got]
+    count, = spark.range(1).select(mixing.poisson_count(F.lit(100_000.0), F.lit(0.5))).first()
+    assert abs(count - 100_000) < 3
 
 
 def test_tokens_equal_the_tokenizer_file(docs, rows):
@@ -190,6 +197,12 @@ def test_segments_are_maximal():
         assert sorted(round(t, 6) for _, _, t in toxicity.maximal_segments(scores)) == sorted(split(scores))
 
 
+def test_segments_of_a_long_text_take_linear_time():
+    scores = np.where(np.random.default_rng(1).random(1_000_000) < 0.1, 0.5, -0.1)
+    began = time.process_time()
+    assert len(toxicity.maximal_segments(scores)) > 10_000 and time.process_time() - began < 20
+
+
 def test_toxic_words_are_learned(spark, nothing):
     rng = random.Random(5)
     common = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(300)]
