@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from smogwatch.operators import (anomalies, audit, daily, features, learners, metrics, monitor,
                                  payloads, quality, registry, routing, tree_fits)
 from smogwatch.plans import ingest, serving, training
+from smogwatch.plans import ingest_run as loading
 from smogwatch.session import materialize, new_run_dir, read_table
 from smogwatch.sources import tables
 
@@ -265,6 +266,12 @@ def ingest_poll_snapshots(spark, tables_dir):
                                        _t(spark, tables_dir, "location_payloads"), run, f"{run}/topics")
 
 
+def load_history_gaps(spark, tables_dir, workspace=None):
+    """Hours without readings filled from the exported hourly history, by route."""
+    return loading.load_history_gaps(_t(spark, tables_dir, "history_export"), _t(spark, tables_dir, "readings"),
+                                     workspace or _run_dir(spark, "load_history_gaps"))
+
+
 def drain_topics_to_tables(spark, tables_dir):
     """Drain processed and anomaly topics into tables; a second drain adds nothing."""
     run = _run_dir(spark, "drain_topics_to_tables")
@@ -409,6 +416,15 @@ def horizon_forecast(spark, tables_dir, workspace=None):
     return training.horizon(_t(spark, tables_dir, "history_export"), run, workspace)
 
 
+def six_hour_outlook(spark, tables_dir, workspace=None):
+    """pm25 of the next six hours per station; horizon models are trained first if the workspace has none."""
+    run = _run_dir(spark, "six_hour_outlook")
+    workspace = workspace or f"{run}/workspace"
+    if training.stored_versions(spark, workspace, "horizon_6h") is None:
+        horizon_forecast(spark, tables_dir, workspace)
+    return serving.horizon_outlook(_t(spark, tables_dir, "history_export"), workspace, run)
+
+
 def _production(spark, tables_dir, workspace):
     """The workspace's production models; trained first if it has none."""
     models = training.production_models(spark, workspace)

@@ -106,14 +106,25 @@ def serving_features(readings: DataFrame, lookback: int = LOOKBACK) -> DataFrame
                     F.col("_last.measured_at").alias("inputs_until"), *lag_feature_names(lookback)))
 
 
+def _windows(rows: DataFrame, order, lookback: int) -> DataFrame:
+    """The last ``lookback`` rows up to each row as features, the row itself as the newest."""
+    numbered = sequence_rows(rows, ["station_id"], order)
+    lagged = with_lags(numbered, ["station_id"], MEASURES, lookback - 1,
+                       name=lambda c, k: f"{c}_t_minus_{k + 1}")
+    return lagged.withColumns({f"{m}_t_minus_1": F.col(m) for m in MEASURES}).filter(F.col("seq") >= lookback)
+
+
 def serving_feature_replay(readings: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """Every window of six consecutive complete readings, newest row last."""
     rows = complete_readings(readings).select("station_id", "id", "measured_at", *MEASURES)
-    numbered = sequence_rows(rows, ["station_id"], ["measured_at", "id"])
-    lagged = with_lags(numbered, ["station_id"], MEASURES, lookback - 1,
-                       name=lambda c, k: f"{c}_t_minus_{k + 1}")
-    for m in MEASURES:
-        lagged = lagged.withColumn(f"{m}_t_minus_1", F.col(m))
-    return (lagged.filter(F.col("seq") >= lookback)
+    return (_windows(rows, ["measured_at", "id"], lookback)
             .select("station_id", F.col("id").alias("input_id"),
                     F.col("measured_at").alias("inputs_until"), *lag_feature_names(lookback)))
+
+
+def newest_history_window(history_export: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """Each station's newest six consecutive rows of the hourly history that have every measure."""
+    feats = lag_feature_names(lookback)
+    windows = _windows(history_pivot(history_export), ["measured_at"], lookback).dropna(subset=feats)
+    newest = windows.groupBy("station_id").agg(F.max_by(F.struct("measured_at", *feats), "measured_at").alias("w"))
+    return newest.select("station_id", F.col("w.measured_at").alias("inputs_until"), *[f"w.{f}" for f in feats])

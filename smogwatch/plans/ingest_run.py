@@ -16,10 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from smogwatch.functions.numeric import nan_to_null
+from smogwatch.functions.numeric import nan_to_null, round_half_away
 from smogwatch.operators import payloads, routing
+from smogwatch.operators.daily import history_pivot
 from smogwatch.operators.metrics import BLOCK_ROWS, block_statistics
-from smogwatch.operators.series import sequence_rows
+from smogwatch.operators.series import sequence_rows, time_bucket
 from smogwatch.plans.ingest import ANOMALY_TOPIC, PROCESSED_TOPIC, RAW_TOPIC, reading_json
 from smogwatch.schemas import ANOMALIES_TABLE, MEASURES, READINGS_TABLE
 from smogwatch.session import materialize
@@ -115,3 +116,36 @@ def ingest_report(spark: SparkSession, workspace: str) -> DataFrame:
     return report.join(blocks, "station_id", "left").select(
         "station_id", "n_polls", *counts, F.coalesce("n_blocks", F.lit(0)).alias("n_blocks"), "last_reading_at",
         "newest.aqi", "newest.aqi_category")
+
+
+def load_history_gaps(history_export: DataFrame, readings: DataFrame, workspace: str) -> DataFrame:
+    """Fill hours without any reading from the exported hourly history.
+
+    A row of the history is loaded if its station has no reading in the same UTC hour,
+    neither in ``readings`` nor loaded before. Routes are those of readings, judged on
+    measures rounded to 4 places: ``processed`` rows go to the ``readings`` table of the
+    workspace, ``anomalies`` to its ``anomalies`` table, ``incomplete`` ones only to
+    ``loaded``. One commit covers all of them. Returns every row loaded so far.
+    """
+    spark = readings.sparkSession
+    versions, loaded = tables.snapshot_versions(spark, f"{workspace}/commits"), committed(spark, workspace, "loaded")
+    batch = (versions[-1] if versions else 0) + 1
+    hour = time_bucket(F.col("measured_at"), 3600).alias("_hour")
+    taken = readings.select("station_id", hour)
+    if loaded is not None:
+        taken = taken.unionByName(loaded.select("station_id", hour))
+    rows = history_pivot(history_export).withColumns({m: F.when(~F.isnan(m), F.col(m)) for m in MEASURES})
+    rows = rows.withColumn("_hour", hour).join(taken.distinct(), ["station_id", "_hour"], "left_anti").drop("_hour")
+    rounded = routing.route_readings(rows.select(
+        "station_id", "measured_at", *[round_half_away(F.col(m), 4).alias(m) for m in MEASURES], F.struct(*MEASURES).alias("_own")))
+    found = materialize(rounded.select("station_id", "measured_at", "_own.*", "route"), f"{workspace}/loaded/batch={batch:06d}")
+    if found.isEmpty():
+        return spark.createDataFrame([], found.schema) if loaded is None else loaded.select(*found.columns)
+    for table, schema, route in (("readings", READINGS_TABLE, "processed"), ("anomalies", ANOMALIES_TABLE, "anomalies")):
+        stored = [readings] if table == "readings" else []
+        before = committed(spark, workspace, table)
+        first = max([1, *[tables.next_id(t) for t in [*stored, *([before] if before is not None else [])]]])
+        tables.TableContract(schema).rows(found.where(F.col("route") == route), first).write.mode("overwrite").parquet(
+            f"{workspace}/{table}/batch={batch:06d}")
+    spark.range(batch, batch + 1).write.mode("overwrite").parquet(f"{workspace}/commits/v={batch:06d}")
+    return committed(spark, workspace, "loaded").select(*found.columns)
