@@ -10,6 +10,8 @@ import pytest
 from smogwatch import jobs
 
 RANGE_CHECKED = {"range_availability", "backfill_models"}
+# Jobs that report on empty tables too: an asset, a route or a default each.
+ROWS = {"quality_snapshot": 4, "flow_counts": 5, "seed_thresholds": 6}
 
 
 @pytest.fixture(scope="module")
@@ -33,5 +35,4 @@ def test_job_on_empty_tables(spark, empty_tables, name):
         with pytest.raises(ValueError):
             fn(spark, empty_tables).count()
         return
-    # Quality snapshot (4 assets), flow counts (5 routes) and seeded defaults (6) keep rows.
-    assert fn(spark, empty_tables).count() in (0, 4, 5, 6)
+    assert fn(spark, empty_tables).count() == ROWS.get(name, 0)
