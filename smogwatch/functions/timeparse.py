@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # ISO local time as producers write it: seconds, optional 1-6 digit fraction.
@@ -54,3 +54,24 @@ def iso_utc_text(ts: Column, session_time_zone: str) -> Column:
     shifted by that zone's offset.
     """
     return F.date_format(F.to_utc_timestamp(ts, session_time_zone), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+
+
+def zone_names(spark: SparkSession) -> list[str]:
+    """IANA time zone names that the cluster's Java knows (about 600)."""
+    known = [str(z) for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()]
+    # Java's list lacks the names of fixed offsets, though it accepts them.
+    return sorted({z for z in known if not z.startswith("SystemV/")} | {"EST", "MST", "HST", "GMT+0", "GMT-0"})
+
+
+def clock_text(seconds: Column) -> Column:
+    """'YYYY-MM-DDTHH:MM:SS' of whole seconds since 1970, whatever the session zone."""
+    moment = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+    return F.translate(moment.cast("string"), " ", "T")
+
+
+def zoned_text(ts: Column, zone: Column) -> Column:
+    """The clock in ``zone`` at an instant with its offset, as '2025-01-01T13:00:00+04:00'."""
+    offset = F.unix_seconds(F.from_utc_timestamp(ts, zone)) - F.unix_seconds(ts)
+    minutes = F.abs(offset).cast("int") / F.lit(60)
+    return F.concat(clock_text(F.unix_seconds(ts) + offset), F.when(offset < 0, "-").otherwise("+"),
+                    F.format_string("%02d:%02d", F.floor(minutes / 60), F.floor(minutes % 60)))

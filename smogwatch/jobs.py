@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from smogwatch.operators import (anomalies, audit, daily, features, learners, metrics, monitor,
                                  payloads, quality, registry, routing, tree_fits)
-from smogwatch.plans import ingest, serving, training
+from smogwatch.plans import history_export, ingest, restatements, serving, training
 from smogwatch.plans import ingest_run as loading
 from smogwatch.session import materialize, new_run_dir, read_table
 from smogwatch.sources import tables
@@ -305,6 +305,19 @@ def daily_rollup(spark, tables_dir):
     return table.select(*DAILY_ROLLUP_COLUMNS)
 
 
+def daily_restatements(spark, tables_dir, workspace=None):
+    """Every version of the daily metrics, restated at midnight as late values come in."""
+    return restatements.restate_days(_t(spark, tables_dir, "parameter_readings"),
+                                     workspace or _run_dir(spark, "daily_restatements"))
+
+
+def export_hourly_history(spark, tables_dir, workspace=None):
+    """The stations' own values as hourly history, written to CSV files and read back."""
+    return history_export.export_hourly_history(
+        _t(spark, tables_dir, "parameter_readings"), _t(spark, tables_dir, "location_payloads"),
+        workspace or _run_dir(spark, "export_hourly_history"))
+
+
 def seed_thresholds(spark, tables_dir):
     """Existing thresholds plus defaults for missing parameters, written as a table."""
     run = _run_dir(spark, "seed_thresholds")

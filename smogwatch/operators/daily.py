@@ -44,30 +44,47 @@ def daily_parameter_means(parameter_readings: DataFrame) -> DataFrame:
                           "n_values")
 
 
-def daily_metrics(parameter_readings: DataFrame,
+def usable_values(parameter_readings: DataFrame, *more: str,
                   mapping: dict[str, str] = HISTORY_PARAMETER_COLUMNS) -> DataFrame:
-    """One wide row per station and UTC day with rounded means, AQI and category.
-
-    Conditional aggregates build the wide row in one pass; zero is a valid
-    concentration for the index here.
-    """
+    """Distinct non-NULL values of mapped parameters, with their UTC day; ``more`` names columns to keep."""
     rows = distinct_readings(parameter_readings.select(
-        "reading_id", "station_id", "parameter", "measured_at", "value"))
-    rows = (rows.withColumn("_col", map_parameter(F.col("parameter"), mapping))
+        "reading_id", "station_id", "parameter", "measured_at", "value", *more))
+    return (rows.withColumns({"_col": map_parameter(F.col("parameter"), mapping), "day": utc_date(F.col("measured_at"))})
             .filter(F.col("_col").isNotNull() & F.col("value").isNotNull()))
+
+
+# Exact sum (in units of 10^-6) and count of each measure's values: totals that can be added up later.
+TOTALS = [f"_{kind}_{m}" for m in MEASURES for kind in ("s", "n")]
+
+
+def measure_totals() -> list[Column]:
+    """Aggregates over ``usable_values`` that give the columns ``TOTALS``."""
     aggs = []
     for m in MEASURES:
         v = F.when(F.col("_col") == m, F.col("value"))
         aggs += [exact_sum_units(v).alias(f"_s_{m}"), F.count(v).alias(f"_n_{m}")]
-    grouped = rows.groupBy("station_id", utc_date(F.col("measured_at")).alias("day")).agg(*aggs)
-    means = [F.when(F.col(f"_n_{m}") > 0,
-                    rounded_mean_from_units(F.col(f"_s_{m}"), F.col(f"_n_{m}")))
-             .alias(DAILY_COLUMNS[m]) for m in ("pm25", "pm10", "pm1", "pm003", "temperature", "rh")]
-    wide = grouped.select("station_id", "day", *means)
+    return aggs
+
+
+def with_daily_means(totals: DataFrame) -> DataFrame:
+    """Adds the rounded means, AQI and category that follow from ``TOTALS``.
+
+    Zero is a valid concentration for the index here.
+    """
+    means = {name: F.when(F.col(f"_n_{m}") > 0, rounded_mean_from_units(F.col(f"_s_{m}"), F.col(f"_n_{m}")))
+             for m, name in DAILY_COLUMNS.items()}
     aqi = banded_aqi(F.col("avg_pm25"), F.col("avg_pm10"), zero_is_missing=False)
-    return (wide.withColumn("aqi", aqi)
-            .withColumn("aqi_category", banded_category(F.col("aqi")))
-            .withColumn("computed_at", F.current_timestamp()))
+    return totals.withColumns(means).withColumn("aqi", aqi).withColumn("aqi_category", banded_category(F.col("aqi")))
+
+
+def daily_metrics(parameter_readings: DataFrame,
+                  mapping: dict[str, str] = HISTORY_PARAMETER_COLUMNS) -> DataFrame:
+    """One wide row per station and UTC day with rounded means, AQI and category.
+
+    Conditional aggregates build the wide row in one pass.
+    """
+    totals = usable_values(parameter_readings, mapping=mapping).groupBy("station_id", "day").agg(*measure_totals())
+    return with_daily_means(totals).drop(*TOTALS).withColumn("computed_at", F.current_timestamp())
 
 
 def history_long(history_export: DataFrame,

@@ -63,12 +63,27 @@ def read_latest_payloads(spark: SparkSession, path: str, station_id: int | None
                      F.col("_metadata.file_path").alias("source_file"))
 
 
-def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+# Text reads back as written: quotes are doubled, outer spaces and line breaks are kept.
+_EXACT_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EMPTY = "\0empty"  # stands for an empty text while reading, which would become NULL otherwise
+
+
+def read_history_csv(spark: SparkSession, path: str, exact_text: bool = False) -> DataFrame:
     """Hourly history exports with a header row.
 
     Columns are found by name, in any order; extra ones are ignored, and those
-    that the file lacks, like values of another type, are NULL.
+    that the file lacks, like values of another type, are NULL. With ``exact_text``, texts of
+    ``write_history_csv`` come back unchanged, line breaks included; a file is then read by one task.
     """
-    rows = spark.read.option("header", True).csv(path)
+    options = {**_EXACT_CSV, "multiLine": True, "emptyValue": _EMPTY} if exact_text else {"header": True}
+    rows = spark.read.options(**options).csv(path)
+    if exact_text:
+        rows = rows.replace(_EMPTY, "")
     return rows.select(*[(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in rows.columns
                           else F.lit(None).cast(f.dataType)).alias(f.name) for f in HISTORY_CSV_SCHEMA])
+
+
+def write_history_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write an hourly history as CSV files with a header to a new folder."""
+    rows.write.options(**_EXACT_CSV, maxRecordsPerFile=rows_per_file).csv(path)
