@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from smogwatch.llm.blocks import bucket_count, bucket_of, packed, unpacked, with_columns
 from smogwatch.llm.components import connected_components
+from smogwatch.llm.id_filter import mark_possible
 from smogwatch.llm.words import WordReader, group_starts, mix, text_pieces
 from smogwatch.session import checkpointed
 
@@ -298,7 +299,8 @@ def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         node, at = np.unique(np.array(node, np.int64), return_index=True)
         return pa.table({"a": node, "b": node[linked([sets[i] for i in at], percent)] if len(node) else node})
 
-    return (members.join(docs.select("doc_id", "text"), "doc_id").select("part", "node", "text")
+    texts = mark_possible(docs.select("doc_id", "text"), members).where("possible")
+    return (members.join(texts, "doc_id").select("part", "node", "text")
             .groupBy("part").applyInArrow(join, "a long, b long"))
 
 
@@ -320,7 +322,7 @@ def _linked_sets(members: DataFrame, docs: DataFrame, size: int, percent: int, p
                   .withColumn("own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     first = (members.where("parts = 1").withColumn("own", F.lit(0)).unionByName(large).unionByName(everywhere)
              .dropDuplicates(["root", "node", "own"]).withColumn("part", F.struct("root", "own", F.lit(0).alias("rest"))))
-    ties = checkpointed(_links(first, docs, size, percent))
+    ties = checkpointed(_links(checkpointed(first), docs, size, percent))
     # What is outside a large group's main component meets all of the group.
     roots = connected_components(ties.join(large.select(F.col("node").alias("a")).distinct(), "a", "left_semi"))
     label = (large.join(roots.withColumnRenamed("root", "label"), "node", "left")
@@ -333,8 +335,8 @@ def _linked_sets(members: DataFrame, docs: DataFrame, size: int, percent: int, p
                .drop("rests").withColumn("own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     inside = (large.join(blocks, "root").withColumn("rest", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)))
               .drop("rests"))
-    second = (outside.unionByName(inside).dropDuplicates(["root", "node", "own", "rest"])
-              .withColumn("part", F.struct("root", "own", "rest")))
+    second = checkpointed(outside.unionByName(inside).dropDuplicates(["root", "node", "own", "rest"])
+                          .withColumn("part", F.struct("root", "own", "rest")))
     return connected_components(ties.unionByName(_links(second, docs, size, percent)))
 
 
